@@ -98,3 +98,34 @@ def bucket_start(ts: Column, size_micros: int | Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Difference of two instants in seconds with microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
+def utc_iso_millis(ts: Column) -> Column:
+    """ISO 8601 text of an instant in UTC with milliseconds and 'Z', e.g. '2026-09-25T00:00:00.000Z'.
+
+    Built from epoch arithmetic so the text is UTC whatever the session time zone.
+    """
+    micros = F.unix_micros(ts)
+    day = F.floor(micros / F.lit(DAY_MICROS)).cast("int")
+    in_day = micros - day.cast("bigint") * DAY_MICROS
+    millis = F.floor(in_day / F.lit(1000)).cast("bigint")
+
+    def two(n: Column) -> Column:
+        return F.lpad(n.cast("string"), 2, "0")
+
+    hh = F.floor(millis / 3_600_000)
+    mm = F.floor((millis % 3_600_000) / 60_000)
+    ss = F.floor((millis % 60_000) / 1000)
+    ms = F.lpad((millis % 1000).cast("string"), 3, "0")
+    return F.concat(
+        F.date_format(F.date_from_unix_date(day), "yyyy-MM-dd"),
+        F.lit("T"),
+        two(hh),
+        F.lit(":"),
+        two(mm),
+        F.lit(":"),
+        two(ss),
+        F.lit("."),
+        ms,
+        F.lit("Z"),
+    )

@@ -112,6 +112,11 @@ class ReviewModel:
         )
         return snaps
 
+    @cached_property
+    def gerrit_headers(self) -> DataFrame:
+        """Current Gerrit snapshots, header only: for jobs that never look at comments."""
+        return gerrit_snapshots(self.tables.gerrit_change_pages, base_url=self.base_url)
+
     @cached_property
     def github_pulls(self) -> DataFrame:
         return github_snapshots(self.tables.github_pull_pages)
@@ -130,7 +135,7 @@ class ReviewModel:
     @cached_property
     def changes(self) -> DataFrame:
         """Both systems' current changes, without comment counts (see ``unified_changes``)."""
-        gerrit = self.gerrit_snapshots.select(
+        gerrit = self.gerrit_headers.select(
             F.lit("gerrit").alias("system"),
             "change_key",
             "number",

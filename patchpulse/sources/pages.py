@@ -34,20 +34,35 @@ def parse_array(json_text: Column, schema: DataType) -> Column:
     return F.when(json_text.rlike(_ARRAY_START), F.from_json(json_text, schema))
 
 
-def with_items(pages: DataFrame, schema: DataType, guarded: bool) -> DataFrame:
-    """Add ``items`` (the parsed array, null when the row is not readable)."""
-    text = gerrit_json(F.col("body")) if guarded else F.col("body")
-    return pages.withColumn("items", F.when(F.col("http_status") == 200, parse_array(text, schema)))
-
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread page rows over the cluster before parsing when the scan yields too few tasks.
 
-def readable_items(pages: DataFrame, schema: DataType, guarded: bool) -> DataFrame:
-    return with_items(pages, schema, guarded).where(F.col("items").isNotNull())
+    A page body holds up to a hundred changes with all their comments, so a
+    table stored in a few large row groups would be parsed by a few tasks.
+    Narrow scans are dealt round-robin to every core (no key, so no skew);
+    scans that are already wide are left as they are and never shuffled.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
 
 
 def exploded(pages: DataFrame, schema: DataType, guarded: bool, item: str = "item") -> DataFrame:
-    """One row per element of every readable page, with its 0-based ``position``."""
-    rows = readable_items(pages, schema, guarded).drop("body")
-    return rows.select(*[c for c in rows.columns if c != "items"], F.posexplode("items").alias("position", item))
+    """One row per element of every readable page, with its 0-based ``position``.
+
+    Only cheap predicates (status, guard prefix) filter the rows; the parse
+    sits inside ``posexplode``, where an unreadable body (null) yields no rows.
+    A filter on the parsed value would be pushed below the spread and parse
+    every body twice.
+    """
+    ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
+    if guarded:
+        ok = ok & F.col("body").startswith(GERRIT_GUARD)
+    rows = spread(pages.where(ok))
+    text = gerrit_json(F.col("body")) if guarded else F.col("body")
+    keep = [c for c in rows.columns if c != "body"]
+    return rows.select(*keep, F.posexplode(parse_array(text, schema)).alias("position", item))
 
 
 def gerrit_pages(change_pages: DataFrame) -> DataFrame:
@@ -57,7 +72,7 @@ def gerrit_pages(change_pages: DataFrame) -> DataFrame:
     (fetch_id, page, attempt, position) is kept; that aggregation runs on the
     small projected rows, after the bodies are gone.
     """
-    copies = exploded(change_pages, schemas.GERRIT_PAGE, guarded=True, item="c").select(
+    copies = exploded(change_pages, schemas.GERRIT_HEADER_PAGE, guarded=True, item="c").select(
         "fetch_id",
         "run_ts",
         "page",
@@ -71,7 +86,7 @@ def gerrit_pages(change_pages: DataFrame) -> DataFrame:
 
 
 _PAGE_SOURCES = (
-    ("gerrit_change_pages", schemas.GERRIT_PAGE, True, False),
+    ("gerrit_change_pages", schemas.GERRIT_HEADER_PAGE, True, False),
     ("github_pull_pages", schemas.GITHUB_PULL_PAGE, False, False),
     ("github_comment_pages", schemas.GITHUB_COMMENT_PAGE, False, True),
     ("github_commit_pages", schemas.GITHUB_COMMIT_PAGE, False, True),

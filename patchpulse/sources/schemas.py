@@ -55,6 +55,17 @@ GERRIT_CHANGE = StructType(
 
 GERRIT_PAGE = ArrayType(GERRIT_CHANGE)
 
+# The change header alone: comment text and file lists are skipped by the parser.
+GERRIT_HEADER = StructType(
+    [f for f in GERRIT_CHANGE.fields if f.name not in ("revisions", "messages")]
+    + [
+        StructField("revisions", MapType(StringType(), StructType([StructField("_number", IntegerType())]))),
+        StructField("messages", ArrayType(StructType([StructField("id", StringType())]))),
+    ]
+)
+
+GERRIT_HEADER_PAGE = ArrayType(GERRIT_HEADER)
+
 GITHUB_PULL = StructType(
     [
         StructField("id", LongType()),

@@ -29,9 +29,9 @@ DEFAULT_GERRIT_URL = "https://review.corvid.test"
 _COPY_ID = ("fetch_id", "run_ts", "page", "attempt", "position")
 
 
-def gerrit_copies(change_pages: DataFrame) -> DataFrame:
+def gerrit_copies(change_pages: DataFrame, schema=schemas.GERRIT_PAGE) -> DataFrame:
     """Every element of every readable Gerrit page: copy identity plus the parsed change ``c``."""
-    return P.exploded(change_pages, schemas.GERRIT_PAGE, guarded=True, item="c").where(
+    return P.exploded(change_pages, schema, guarded=True, item="c").where(
         F.col("c.id").isNotNull()
     ).withColumn("position", F.col("position").cast("int"))
 
@@ -99,9 +99,11 @@ def gerrit_snapshots(
     struct kept in the ``messages`` column; it runs before the shuffle.
     ``messages_then`` maps those structs once more, so a second step can reuse
     the first step's results instead of evaluating them again.  With
-    ``revisions`` the revision map is kept as ``revisions``.
+    ``revisions`` the revision map is kept as ``revisions``.  Without either,
+    only the header is parsed, which skips all comment text.
     """
-    copies = gerrit_copies(change_pages)
+    light = messages is None and not revisions
+    copies = gerrit_copies(change_pages, schemas.GERRIT_HEADER_PAGE if light else schemas.GERRIT_PAGE)
     payload = gerrit_header(base_url)
     if messages is not None:
         reduced = F.transform(F.col("c.messages"), messages)
@@ -147,7 +149,7 @@ def dedupe_changes(change_pages: DataFrame, pull_pages: DataFrame) -> DataFrame:
             F.max_by(where, order).alias("w"), F.count_distinct(copy_id).alias("copies")
         ).select(F.lit(system).alias("system"), "change_key", "w.*", "copies")
 
-    gerrit = winners(gerrit_copies(change_pages), "gerrit", F.col("c.id"), _gerrit_order())
+    gerrit = winners(gerrit_copies(change_pages, schemas.GERRIT_HEADER_PAGE), "gerrit", F.col("c.id"), _gerrit_order())
     github = winners(github_pull_copies(pull_pages), "github", F.col("c.id").cast("string"), _github_order())
     return gerrit.unionByName(github)
 
