@@ -27,7 +27,7 @@ from patchpulse.sources import catalog as C
 from patchpulse.sources import github as GH
 from patchpulse.sources.gerrit import full_message
 from patchpulse.sources.landed import LandedTables
-from patchpulse.sources.snapshots import DEFAULT_GERRIT_URL, gerrit_snapshots, github_snapshots
+from patchpulse.sources.snapshots import DEFAULT_GERRIT_URL, children_of_current, gerrit_snapshots, github_snapshots
 
 CHANGE_COLUMNS = (
     "system",
@@ -57,6 +57,27 @@ EVENT_COLUMNS = (
 )
 
 
+def _signals_first(m, i):
+    return F.struct(
+        m["id"].alias("message_id"),
+        m["date"].alias("date"),
+        X.comment_signals(m["message"], "gerrit").alias("sig1"),
+    )
+
+
+def _signals_second(x):
+    return F.struct(
+        x["message_id"].alias("message_id"),
+        gerrit_ts(x["date"]).alias("message_ts"),
+        X.run_signals(x["sig1"]).alias("sig"),
+    )
+
+
+def reduced_gerrit_snapshots(change_pages: DataFrame, base_url: str = DEFAULT_GERRIT_URL) -> DataFrame:
+    """Current Gerrit snapshots with each comment reduced to its signals before the shuffle."""
+    return gerrit_snapshots(change_pages, base_url=base_url, messages=_signals_first, messages_then=_signals_second)
+
+
 class ReviewModel:
     """Window-independent tables derived from one set of landed tables."""
 
@@ -89,28 +110,7 @@ class ReviewModel:
     @cached_property
     def gerrit_snapshots(self) -> DataFrame:
         """Current Gerrit snapshots whose comments are already reduced to signals."""
-
-        def first(m, i):
-            return F.struct(
-                m["id"].alias("message_id"),
-                m["date"].alias("date"),
-                X.comment_signals(m["message"], "gerrit").alias("sig1"),
-            )
-
-        def second(x):
-            return F.struct(
-                x["message_id"].alias("message_id"),
-                gerrit_ts(x["date"]).alias("message_ts"),
-                X.run_signals(x["sig1"]).alias("sig"),
-            )
-
-        snaps = gerrit_snapshots(
-            self.tables.gerrit_change_pages,
-            base_url=self.base_url,
-            messages=lambda m, i: first(m, i),
-            messages_then=second,
-        )
-        return snaps
+        return reduced_gerrit_snapshots(self.tables.gerrit_change_pages, self.base_url)
 
     @cached_property
     def gerrit_headers(self) -> DataFrame:
@@ -121,15 +121,22 @@ class ReviewModel:
     def github_pulls(self) -> DataFrame:
         return github_snapshots(self.tables.github_pull_pages)
 
+    @cached_property
+    def github_comment_elements(self) -> DataFrame:
+        """Comment elements of readable comment pages, text already reduced to signals."""
+        return GH.comment_elements(self.tables.github_comment_pages, reduced=True)
+
+    @cached_property
+    def github_commit_elements(self) -> DataFrame:
+        return GH.commit_elements(self.tables.github_commit_pages)
+
     @cached_property
     def github_comment_signals(self) -> DataFrame:
-        return GH.current_comments(self.github_pulls, self.tables.github_comment_pages, reduced=True)
+        return children_of_current(self.github_comment_elements, self.github_pulls, "comment_id")
 
     @cached_property
     def github_commit_counts(self) -> DataFrame:
-        return GH.child_counts(
-            self.github_pulls, self.tables.github_comment_pages, self.tables.github_commit_pages, comments=False
-        )
+        return GH.commit_counts(self.github_pulls, self.github_commit_elements)
 
     # -- unified tables ----------------------------------------------------
     @cached_property

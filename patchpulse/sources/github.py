@@ -120,6 +120,14 @@ def child_counts(
     return keyed.select(*columns)
 
 
+def commit_counts(pulls: DataFrame, commits: DataFrame) -> DataFrame:
+    """Distinct commits of each current pull request's winning fetch, from commit elements."""
+    counted = commits.groupBy("fetch_id", "pr_id").agg(F.count_distinct("sha").alias("revision_count"))
+    return pulls.select("change_key", "pr_id", "fetch_id").join(counted, ["fetch_id", "pr_id"], "left").select(
+        "change_key", F.coalesce("revision_count", F.lit(0)).cast("bigint").alias("revision_count")
+    )
+
+
 def ingest_github_pages(pull_pages: DataFrame, comment_pages: DataFrame, commit_pages: DataFrame) -> DataFrame:
     """Current pull requests with distinct commit and comment counts and the winning fetch."""
     pulls = github_snapshots(pull_pages)
