@@ -8,8 +8,6 @@ the command-line-free entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +21,7 @@ from patchpulse.operators import selection as S
 from patchpulse.operators import series as R
 from patchpulse.operators import summaries as U
 from patchpulse.plans import report as P
-from patchpulse.plans.model import ReviewModel, WindowModel
+from patchpulse.plans.model import ReviewModel, WindowModel, shared_dir
 from patchpulse.sources import catalog as C
 from patchpulse.sources import gerrit as GE
 from patchpulse.sources import github as GH
@@ -42,20 +40,6 @@ def window(spark: SparkSession, folder: str, as_of: datetime = AS_OF, range_hour
     return model(spark, folder).window(ReportWindow(as_of, range_hours), **kw)
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for job output under the cluster's shared ``spark.checkpoint.dir``.
-
-    The setting is read from the session; only when it is unset (a local run)
-    is a temporary folder created and registered as the checkpoint folder.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="patchpulse-")
-        spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex}"
-
-
 # -- sources ---------------------------------------------------------------
 def project_catalog(spark, folder):
     return C.project_catalog(LandedTables(spark, folder).catalog_files)

@@ -10,6 +10,8 @@ shares one plan (and Spark reuses its exchanges) instead of re-deriving it.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -78,12 +80,47 @@ def reduced_gerrit_snapshots(change_pages: DataFrame, base_url: str = DEFAULT_GE
     return gerrit_snapshots(change_pages, base_url=base_url, messages=_signals_first, messages_then=_signals_second)
 
 
+def shared_dir(spark, name: str) -> str:
+    """A fresh folder under the cluster's shared ``spark.checkpoint.dir``.
+
+    The setting is read from the session; only when it is unset (a local run,
+    as in tests) is a temporary folder created and registered in its place.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = tempfile.mkdtemp(prefix="patchpulse-")
+        spark.sparkContext.setCheckpointDir(base)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    Used for the small reduced tables that many branches of a report read: it
+    cuts their lineage (a lost executor re-reads files instead of re-parsing
+    pages) and gives later joins real file statistics.
+    """
+    path = shared_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class ReviewModel:
-    """Window-independent tables derived from one set of landed tables."""
+    """Window-independent tables derived from one set of landed tables.
 
-    def __init__(self, tables: LandedTables, base_url: str = DEFAULT_GERRIT_URL):
+    With ``materialized`` (the default) the unified change table and the
+    comment event table are written once to the shared checkpoint folder the
+    first time they are needed, so every report branch reads them instead of
+    re-parsing the landed pages.
+    """
+
+    def __init__(self, tables: LandedTables, base_url: str = DEFAULT_GERRIT_URL, materialized: bool = True):
         self.tables = tables
         self.base_url = base_url
+        self.materialized = materialized
+
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.materialized else df
 
     @property
     def spark(self):
@@ -168,7 +205,7 @@ class ReviewModel:
             "merged_ts",
             F.coalesce("revision_count", F.lit(0)).cast("bigint").alias("revision_count"),
         )
-        return S.with_merge_time(gerrit.unionByName(github))
+        return self._kept(S.with_merge_time(gerrit.unionByName(github)), "changes")
 
     @cached_property
     def events(self) -> DataFrame:
@@ -188,9 +225,10 @@ class ReviewModel:
             *X.signal_columns(F.col("sig")),
         )
         rows = gerrit.unionByName(github)
-        return rows.where(
+        kept = rows.where(
             F.col("outcome").isNotNull() | F.col("promotion").isNotNull() | F.col("retrigger").isNotNull()
         ).select(*EVENT_COLUMNS)
+        return self._kept(kept, "events")
 
     @cached_property
     def retriggers(self) -> DataFrame:
@@ -265,7 +303,7 @@ class WindowModel:
         """Selected changes: catalogued, accessible, on the branches, active in the window, capped."""
         kept = S.filter_branches(self.catalogued_changes, self.branches)
         kept = S.drop_projects(kept, G.excluded_projects(self.model.inaccessible))
-        return S.latest_changes(S.filter_active(kept, self.w), self.max_changes)
+        return self.model._kept(S.latest_changes(S.filter_active(kept, self.w), self.max_changes), "selected")
 
     @cached_property
     def ci(self) -> DataFrame:
@@ -281,7 +319,7 @@ class WindowModel:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return M.project_facts(self.activity, self.ci_frame)
+        return self.model._kept(M.project_facts(self.activity, self.ci_frame), "facts")
 
     @cached_property
     def reportable_pairs(self) -> DataFrame:
@@ -289,7 +327,7 @@ class WindowModel:
 
     @cached_property
     def reportable(self) -> DataFrame:
-        return G.reportable_projects(self.model.groups, self.reportable_pairs)
+        return self.model._kept(G.reportable_projects(self.model.groups, self.reportable_pairs), "reportable")
 
     @cached_property
     def series(self) -> DataFrame:
