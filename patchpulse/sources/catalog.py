@@ -50,3 +50,18 @@ def inaccessible_projects(catalog: DataFrame, fetch_log: DataFrame) -> DataFrame
     return latest.join(github, "project", "left_semi").select(
         "project", F.col("last.run_ts").alias("last_run_ts")
     )
+
+
+# DuckDB SQL stating what inaccessible_projects returns: catalogued GitHub projects whose latest listing got 404.
+INACCESSIBLE_PROJECTS_SQL = """
+WITH doc AS (SELECT CAST(body AS JSON) AS j FROM catalog_files WHERE file_name = 'projects.json'),
+github AS (SELECT DISTINCT unnest(json_extract_string(j, '$.github[*].name')) AS project FROM doc),
+ranked AS (
+  SELECT project, run_ts, http_status,
+         row_number() OVER (PARTITION BY project ORDER BY run_ts DESC, fetch_id DESC) AS rn
+  FROM fetch_log WHERE system = 'github' AND project IS NOT NULL
+)
+SELECT r.project, r.run_ts AS last_run_ts
+FROM ranked r JOIN github g ON g.project = r.project
+WHERE r.rn = 1 AND r.http_status = 404
+"""

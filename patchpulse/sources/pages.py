@@ -154,3 +154,35 @@ def page_validation(tables: dict[str, DataFrame]) -> DataFrame:
             "recovered",
         )
     )
+
+
+def _unusable_sql(table: str, guarded: bool, per_pr: bool) -> str:
+    text = "substr(body, 6)" if guarded else "body"
+    guard = "WHEN NOT starts_with(body, ')]}''' || chr(10)) THEN 'unparsable'" if guarded else ""
+    pr = "pr_id" if per_pr else "CAST(NULL AS BIGINT)"
+    return f"""
+  SELECT '{table}' AS source, fetch_id, {pr} AS pr_id, page, attempt, http_status,
+         CASE WHEN http_status <> 200 THEN 'http_error'
+              WHEN body IS NULL THEN 'unparsable'
+              {guard}
+              WHEN NOT coalesce(json_valid({text}), false) THEN 'unparsable'
+              WHEN json_type({text}) <> 'ARRAY' THEN 'unparsable' END AS reason
+  FROM {table}"""
+
+
+# DuckDB SQL stating what page_validation returns: unusable page rows with reason and recovery.
+UNUSABLE_PAGES_SQL = (
+    "WITH page_rows AS ("
+    + " UNION ALL ".join(_unusable_sql(t, g, p) for t, _, g, p in _PAGE_SOURCES)
+    + """
+), attempts AS (
+  SELECT source, fetch_id, pr_id, page, attempt, any_value(http_status) AS http_status,
+         max(reason) AS reason, count(*) FILTER (WHERE reason IS NULL) AS ok
+  FROM page_rows GROUP BY source, fetch_id, pr_id, page, attempt
+)
+SELECT a.source, a.fetch_id, a.pr_id, a.page, a.attempt, a.http_status, a.reason,
+       EXISTS (SELECT 1 FROM attempts b
+               WHERE b.source = a.source AND b.fetch_id = a.fetch_id AND b.pr_id IS NOT DISTINCT FROM a.pr_id
+                 AND b.page = a.page AND b.ok > 0) AS recovered
+FROM attempts a WHERE a.ok = 0"""
+)
