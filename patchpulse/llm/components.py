@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +30,25 @@ def connected_components(links: DataFrame, scratch: ScratchTables) -> DataFrame:
         edges = scratch.save(near.union(own).filter("a <> b").distinct())
     centres = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres)
+
+
+def groups_from_lists(lists: DataFrame, verify: Callable[[DataFrame], DataFrame], scratch: ScratchTables) -> DataFrame:
+    """Components of the links between ids that meet in a list, from ``lists`` (list, id).
+
+    ``verify`` returns those of the pairs (a, b) that are links.  Each list is
+    first compared with its smallest id, which joins most groups in as many
+    pairs as they have members.  Then come the pairs that meet in a list and are still in
+    different groups.  Pairs inside a known group are never made.
+    """
+    shared = scratch.save(lists.groupBy("list").agg(F.min("id").alias("head"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    lists = scratch.save(lists.join(shared, "list"))
+    first = scratch.save(lists.filter("head <> id").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct())
+    links = scratch.save(verify(first))
+    groups = scratch.save(connected_components(links, scratch).withColumnRenamed("node", "id"))
+    members = scratch.save(lists.drop("head").join(groups, "id", "left").select("list", "id", F.coalesce("component", "id").alias("grp")))
+    mixed = scratch.save(members.groupBy("list").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).filter("lo < hi").select("list"))
+    members = scratch.save(members.join(mixed, "list"))
+    others = members.select("list", F.col("id").alias("other"), F.col("grp").alias("other_grp"))
+    rest = members.join(others, "list").filter("id < other and grp <> other_grp").select(F.col("id").alias("a"), F.col("other").alias("b"))
+    more = scratch.save(verify(scratch.save(rest.distinct().join(first, ["a", "b"], "left_anti"))))
+    return connected_components(links.union(more), scratch)

@@ -198,7 +198,12 @@ def replace_entities(docs: DataFrame, key: str, scratch: ScratchTables, id_col:
     return docs.join(lookups, docs[id_col].eqNullSafe(lookups["lookup_id"]), "left").select(*columns, n_replaced)
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The key for surrogates: the setting ``patchpulse.surrogate.key``.  Keep it secret; without it a fixed one is used."""
+    return spark.conf.get("patchpulse.surrogate.key", "patchpulse")
+
+
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with invented entities in place of personal data."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return replace_entities(docs, spark.conf.get("patchpulse.surrogate.key", "patchpulse"), ScratchTables(spark, "pii"))
+    return replace_entities(docs, secret_key(spark), ScratchTables(spark, "pii"))
