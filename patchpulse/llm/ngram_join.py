@@ -6,7 +6,7 @@ only documents that meet at a prefix n-gram are compared.  Before a text is
 read again, a pair must pass three bounds on the size of the intersection:
 
 * length: the smaller set is large enough to reach the threshold;
-* position: what comes before and after the shared n-gram suffices;
+* position: what comes from the shared n-gram on suffices;
 * suffix: n-grams are dealt into slots, and the counts per slot bound the overlap.
 
 Each pair that is left is verified once, on the whole sets of both texts.
@@ -110,10 +110,14 @@ def _enough(overlap: str, percent: int) -> str:
 
 
 def _meeting(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents that meet at an n-gram and pass the bounds on length and position."""
+    """Pairs of documents that meet at an n-gram and pass the bounds on length and position.
+
+    A pair that is similar enough passes at the first n-gram that both have:
+    all they share stands at that place or after it.
+    """
     a = left.select("gram", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "at", "grp")))
     b = right.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "at", "grp")))
-    overlap = "least(at_a, at_b) + 1 + least(n_a - at_a, n_b - at_b) - 1"
+    overlap = "least(n_a - at_a, n_b - at_b)"
     pairs = a.join(b, "gram").filter("grp_a <> grp_b").filter(_enough("least(n_a, n_b)", percent)).filter(_enough(overlap, percent))
     return pairs.select(
         F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")
