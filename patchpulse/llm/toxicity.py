@@ -155,7 +155,8 @@ def score_documents(
     def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             logits = np.array([base + weights[hits(text)].sum() for text in batch["text"]])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-np.clip(logits, -500, 500)))})
+            with np.errstate(over="ignore"):
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-logits))})
 
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("score", T.DoubleType())])
     scored = docs.select("doc_id", "text").mapInPandas(score, schema)
