@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchpulse.functions.times import DEFAULT_AS_OF, DEFAULT_RANGES, ReportWindow
@@ -27,17 +27,18 @@ from patchpulse.sources import gerrit as GE
 from patchpulse.sources import github as GH
 from patchpulse.sources import pages as PG
 from patchpulse.sources import snapshots as SN
-from patchpulse.sources.landed import LandedTables
+from patchpulse.sources.landed import PAGE_TABLES, LandedTables
 
 AS_OF = DEFAULT_AS_OF
 
 
-def model(spark: SparkSession, folder: str) -> ReviewModel:
-    return ReviewModel(LandedTables(spark, folder))
+def model(spark: SparkSession, folder: str, since: datetime | None = None) -> ReviewModel:
+    return ReviewModel(LandedTables(spark, folder, since=since))
 
 
 def window(spark: SparkSession, folder: str, as_of: datetime = AS_OF, range_hours: int = 168, **kw) -> WindowModel:
-    return model(spark, folder).window(ReportWindow(as_of, range_hours), **kw)
+    w = ReportWindow(as_of, range_hours)
+    return model(spark, folder, w.start).window(w, **kw)
 
 
 # -- sources ---------------------------------------------------------------
@@ -85,19 +86,38 @@ def dedupe_changes(spark, folder):
     return SN.dedupe_changes(t.gerrit_change_pages, t.github_pull_pages)
 
 
-def page_validation(spark, folder):
+def _saved(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def page_validation(spark, folder, out_dir: str | None = None, tables=PAGE_TABLES):
+    """Writes the table of unusable page rows (``quarantine``) and returns it."""
     t = LandedTables(spark, folder)
-    names = ("gerrit_change_pages", "github_pull_pages", "github_comment_pages", "github_commit_pages")
-    return PG.page_validation({n: t.table(n) for n in names})
+    out = out_dir or shared_dir(spark, "validation")
+    return _saved(PG.page_validation({n: t.table(n) for n in tables}), f"{out}/quarantine")
 
 
-def ingest_gerrit_pages(spark, folder, base_url: str = SN.DEFAULT_GERRIT_URL):
-    return GE.ingest_gerrit_pages(LandedTables(spark, folder).gerrit_change_pages, base_url)
+def ingest_gerrit_pages(spark, folder, base_url: str = SN.DEFAULT_GERRIT_URL, out_dir: str | None = None):
+    """Writes ``changes``, ``revisions``, ``messages`` and ``quarantine``, and returns the changes."""
+    pages, out = LandedTables(spark, folder).gerrit_change_pages, out_dir or shared_dir(spark, "gerrit")
+    GE.gerrit_revisions(pages, base_url).write.mode("overwrite").parquet(f"{out}/revisions")
+    GE.gerrit_messages(pages).write.mode("overwrite").parquet(f"{out}/messages")
+    page_validation(spark, folder, out, ("gerrit_change_pages",))
+    return _saved(GE.ingest_gerrit_pages(pages, base_url), f"{out}/changes")
 
 
-def ingest_github_pages(spark, folder):
-    t = LandedTables(spark, folder)
-    return GH.ingest_github_pages(t.github_pull_pages, t.github_comment_pages, t.github_commit_pages)
+def ingest_github_pages(spark, folder, out_dir: str | None = None):
+    """Writes ``changes``, ``commits``, ``comments``, ``quarantine`` and ``refused`` (listings that gave 404).
+
+    Returns the changes.
+    """
+    t, out = LandedTables(spark, folder), out_dir or shared_dir(spark, "github")
+    GH.github_commits(t.github_pull_pages, t.github_commit_pages).write.mode("overwrite").parquet(f"{out}/commits")
+    GH.github_comments(t.github_pull_pages, t.github_comment_pages).write.mode("overwrite").parquet(f"{out}/comments")
+    t.github_pull_pages.where("http_status = 404").select("project").distinct().write.mode("overwrite").parquet(f"{out}/refused")
+    page_validation(spark, folder, out, PAGE_TABLES[1:])
+    return _saved(GH.ingest_github_pages(t.github_pull_pages, t.github_comment_pages, t.github_commit_pages), f"{out}/changes")
 
 
 def unified_changes(spark, folder):
@@ -345,21 +365,24 @@ def series_json(spark, folder, **kw):
     return P.sinks.series_json(wm.rates, wm.group_index)
 
 
-# -- whole reports ---------------------------------------------------------
+# -- whole reports: each writes to ``out_dir``, or to a new shared folder ----
 def window_report(spark, folder, as_of: datetime = AS_OF, range_hours: int = 168, out_dir: str | None = None, **kw):
-    return P.window_report(model(spark, folder), as_of, range_hours, out_dir=out_dir, **kw)
+    pages = model(spark, folder, ReportWindow(as_of, range_hours).start)
+    return P.window_report(pages, as_of, range_hours, out_dir=out_dir or shared_dir(spark, "reports"), **kw)
 
 
-def json_report(spark, folder, **kw):
-    return P.json_report(window(spark, folder, **kw))
+def json_report(spark, folder, out_dir: str | None = None, **kw):
+    """Writes ``<range_label>/<slug>.json`` and the table ``skipped``, and returns every document."""
+    wm, out = window(spark, folder, **kw), out_dir or shared_dir(spark, "documents")
+    P.write_json_report(wm, out).write.mode("overwrite").parquet(f"{out}/{wm.w.label}/skipped")
+    return P.json_report(wm)
 
 
-def multi_range_report(spark, folder, as_of: datetime = AS_OF, ranges=DEFAULT_RANGES):
-    return P.multi_range_report(model(spark, folder), as_of, ranges)
+def multi_range_report(spark, folder, as_of: datetime = AS_OF, ranges=DEFAULT_RANGES, out_dir: str | None = None):
+    pages = model(spark, folder, ReportWindow(as_of, max(ranges)).start)
+    return P.multi_range_report(pages, as_of, ranges, out_dir or shared_dir(spark, "reports"))
 
 
 def write_reports(spark, folder, out_dir: str | None = None, **kw):
-    """Writes the window's report tables (to a fresh shared folder unless given) and returns the manifest."""
-    wm = window(spark, folder, **kw)
-    target = out_dir or shared_dir(spark, "reports")
-    return P.write_reports(wm, target)
+    """Writes the window's report tables and returns the manifest."""
+    return P.write_reports(window(spark, folder, **kw), out_dir or shared_dir(spark, "reports"))

@@ -10,7 +10,6 @@ shares one plan (and Spark reuses its exchanges) instead of re-deriving it.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterable
 from functools import cached_property
@@ -29,6 +28,7 @@ from patchpulse.sources import catalog as C
 from patchpulse.sources import github as GH
 from patchpulse.sources.gerrit import full_message
 from patchpulse.sources.landed import LandedTables
+from patchpulse.sources.scratch import ScratchTables, shared_folder
 from patchpulse.sources.snapshots import DEFAULT_GERRIT_URL, children_of_current, gerrit_snapshots, github_snapshots
 
 CHANGE_COLUMNS = (
@@ -81,16 +81,8 @@ def reduced_gerrit_snapshots(change_pages: DataFrame, base_url: str = DEFAULT_GE
 
 
 def shared_dir(spark, name: str) -> str:
-    """A fresh folder under the cluster's shared ``spark.checkpoint.dir``.
-
-    The setting is read from the session; only when it is unset (a local run,
-    as in tests) is a temporary folder created and registered in its place.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="patchpulse-")
-        spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A fresh folder in the storage that all executors share."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -100,9 +92,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     cuts their lineage (a lost executor re-reads files instead of re-parsing
     pages) and gives later joins real file statistics.
     """
-    path = shared_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return ScratchTables(df.sparkSession, name).save(df)
 
 
 class ReviewModel:

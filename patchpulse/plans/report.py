@@ -70,23 +70,30 @@ def write_reports(wm: WindowModel, out_dir: str, fmt: str = "parquet") -> DataFr
     """Write one window's report tables under ``out_dir`` and return the manifest of groups written.
 
     Group tables are partitioned by range label and group slug; range-wide
-    tables by range label.  Only the partitions written are replaced.  Team
-    groups whose slug collides with another group's are neither written nor
+    tables by range label.  Only this range is replaced.  Teams with nothing to
+    report, and team groups whose slug collides with another group's are neither written nor
     listed; the group index keeps them, flagged.
     """
-    groups = sinks.writable_groups(wm.group_index)
+    groups = wm.model._kept(written_groups(wm), "groups")
     tables = report_tables(wm)
     for name in GROUP_TABLES:
-        out = with_range(_per_group(tables[name], wm, groups), wm.w)
-        sinks.write_partitioned(out, f"{out_dir}/{name}", fmt=fmt)
+        out = _per_group(tables[name], wm, groups).withColumn("range_hours", F.lit(int(wm.w.range_hours)))
+        sinks.write_range(out, f"{out_dir}/{name}", wm.w.label, by_slug=True, fmt=fmt)
     for name in RANGE_TABLES:
-        sinks.write_partitioned(with_range(tables[name], wm.w), f"{out_dir}/{name}", ("range_label",), fmt=fmt)
+        out = tables[name].withColumn("range_hours", F.lit(int(wm.w.range_hours)))
+        sinks.write_range(out, f"{out_dir}/{name}", wm.w.label, by_slug=False, fmt=fmt)
     return manifest(wm, groups)
 
 
-def manifest(wm: WindowModel, groups: DataFrame | None = None) -> DataFrame:
+def written_groups(wm: WindowModel) -> DataFrame:
+    """The groups that get report tables: All, the systems, and teams with a summary and a slug of their own."""
+    groups = sinks.writable_groups(wm.group_index)
+    teams = groups.where("group_kind = 'team'").join(wm.group_summary.select(*GROUP), GROUP, "left_semi")
+    return groups.where("group_kind <> 'team'").unionByName(teams)
+
+
+def manifest(wm: WindowModel, groups: DataFrame) -> DataFrame:
     """One row per group a report writes: range label, group, slug and its number of series rows."""
-    groups = sinks.writable_groups(wm.group_index) if groups is None else groups
     rows = wm.rates.groupBy(*GROUP).agg(F.count("*").alias("series_rows"))
     return groups.join(rows, GROUP, "left").select(
         F.lit(wm.w.label).alias("range_label"),
@@ -162,18 +169,25 @@ def write_json_report(wm: WindowModel, out_dir: str) -> DataFrame:
 
 
 def multi_range_report(
-    model: ReviewModel, as_of: datetime = DEFAULT_AS_OF, ranges: Iterable[int] = DEFAULT_RANGES, **kw
+    model: ReviewModel,
+    as_of: datetime = DEFAULT_AS_OF,
+    ranges: Iterable[int] = DEFAULT_RANGES,
+    out_dir: str | None = None,
+    **kw,
 ) -> DataFrame:
     """Series for several trailing ranges from one parse of the landed pages.
 
     Each range keeps its own window predicates and booking instants, so a
     7-day series is computed, not sliced from the 90-day one.  The ranges share
     the model's snapshot and comment tables, and Spark reuses their exchanges
-    across the union, so the pages are parsed once.
+    across the union, so the pages are parsed once.  With ``out_dir`` each
+    range's report tables are written there under its label.
     """
     parts = []
     for hours in ranges:
         wm = model.window(ReportWindow(as_of, int(hours)), **kw)
+        if out_dir is not None:
+            write_reports(wm, out_dir)
         parts.append(with_range(wm.rates, wm.w))
     out = parts[0]
     for p in parts[1:]:

@@ -88,6 +88,6 @@ def revision_files(change_pages: DataFrame, file_bodies: DataFrame) -> DataFrame
     )
     return listed.join(latest, key, "left").select(
         *key,
-        F.substring(F.col("diff_body"), 6, 1 << 30).alias("diff_json"),
+        F.substring(F.col("diff_body"), F.lit(6), F.length("diff_body")).alias("diff_json"),
         F.try_to_binary(F.col("content_body"), F.lit("base64")).alias("content"),
     )

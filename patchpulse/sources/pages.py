@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from patchpulse.sources import schemas
 
@@ -22,30 +22,19 @@ _ARRAY_START = r"\A[ \t\n\r]*\["
 
 def gerrit_json(body: Column) -> Column:
     """The JSON part of a Gerrit body, or null when the guard prefix is missing."""
-    return F.when(body.startswith(GERRIT_GUARD), F.substring(body, len(GERRIT_GUARD) + 1, 1 << 30))
+    return F.when(body.startswith(GERRIT_GUARD), F.substring(body, F.lit(len(GERRIT_GUARD) + 1), F.length(body)))
 
 
 def parse_array(json_text: Column, schema: DataType) -> Column:
     """Parse JSON text as an array of the schema; null unless it is one complete array.
 
     ``from_json`` would wrap a lone object into a one-element array, so the text
-    must also begin with '['.
+    must also begin with '['.  It would also stop at the end of the array, so
+    the text is parsed as the field of an object: anything after the array then
+    makes the whole text unreadable.
     """
-    return F.when(json_text.rlike(_ARRAY_START), F.from_json(json_text, schema))
-
-
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread page rows over the cluster before parsing when the scan yields too few tasks.
-
-    A page body holds up to a hundred changes with all their comments, so a
-    table stored in a few large row groups would be parsed by a few tasks.
-    Narrow scans are dealt round-robin to every core (no key, so no skew);
-    scans that are already wide are left as they are and never shuffled.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+    whole = F.from_json(F.concat(F.lit('{"a":'), json_text, F.lit("}")), StructType([StructField("a", schema)]))
+    return F.when(json_text.rlike(_ARRAY_START), whole["a"])
 
 
 def exploded(pages: DataFrame, schema: DataType, guarded: bool, item: str = "item") -> DataFrame:
@@ -53,13 +42,12 @@ def exploded(pages: DataFrame, schema: DataType, guarded: bool, item: str = "ite
 
     Only cheap predicates (status, guard prefix) filter the rows; the parse
     sits inside ``posexplode``, where an unreadable body (null) yields no rows.
-    A filter on the parsed value would be pushed below the spread and parse
-    every body twice.
+    A filter on the parsed value would parse every body twice.
     """
     ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
     if guarded:
         ok = ok & F.col("body").startswith(GERRIT_GUARD)
-    rows = spread(pages.where(ok))
+    rows = pages.where(ok)
     text = gerrit_json(F.col("body")) if guarded else F.col("body")
     keep = [c for c in rows.columns if c != "body"]
     return rows.select(*keep, F.posexplode(parse_array(text, schema)).alias("position", item))
@@ -86,17 +74,17 @@ def gerrit_pages(change_pages: DataFrame) -> DataFrame:
 
 
 _PAGE_SOURCES = (
-    ("gerrit_change_pages", schemas.GERRIT_HEADER_PAGE, True, False),
-    ("github_pull_pages", schemas.GITHUB_PULL_PAGE, False, False),
-    ("github_comment_pages", schemas.GITHUB_COMMENT_PAGE, False, True),
-    ("github_commit_pages", schemas.GITHUB_COMMIT_PAGE, False, True),
+    ("gerrit_change_pages", True, False),
+    ("github_pull_pages", False, False),
+    ("github_comment_pages", False, True),
+    ("github_commit_pages", False, True),
 )
 
 
-def _usable(body: Column, schema: DataType, guarded: bool) -> Column:
+def _usable(body: Column, guarded: bool) -> Column:
+    """Whether the body is one complete array, whatever its elements are."""
     text = gerrit_json(body) if guarded else body
-    # Only whether the text parses matters here, so the parse keeps no fields.
-    return parse_array(text, schema).isNotNull()
+    return parse_array(text, ArrayType(StringType())).isNotNull()
 
 
 def page_validation(tables: dict[str, DataFrame]) -> DataFrame:
@@ -107,7 +95,7 @@ def page_validation(tables: dict[str, DataFrame]) -> DataFrame:
     prefix (Gerrit) or a body that is not one complete JSON array.
     """
     parts = []
-    for name, schema, guarded, per_pr in _PAGE_SOURCES:
+    for name, guarded, per_pr in _PAGE_SOURCES:
         if name not in tables:
             continue
         df = tables[name]
@@ -122,7 +110,7 @@ def page_validation(tables: dict[str, DataFrame]) -> DataFrame:
                 "http_status",
                 F.when(F.col("http_status") != 200, F.lit("http_error"))
                 .when(F.col("body").isNull(), F.lit("unparsable"))
-                .when(~_usable(F.col("body"), schema, guarded), F.lit("unparsable"))
+                .when(~_usable(F.col("body"), guarded), F.lit("unparsable"))
                 .alias("reason"),
             )
         )
@@ -173,7 +161,7 @@ def _unusable_sql(table: str, guarded: bool, per_pr: bool) -> str:
 # DuckDB SQL stating what page_validation returns: unusable page rows with reason and recovery.
 UNUSABLE_PAGES_SQL = (
     "WITH page_rows AS ("
-    + " UNION ALL ".join(_unusable_sql(t, g, p) for t, _, g, p in _PAGE_SOURCES)
+    + " UNION ALL ".join(_unusable_sql(t, g, p) for t, g, p in _PAGE_SOURCES)
     + """
 ), attempts AS (
   SELECT source, fetch_id, pr_id, page, attempt, any_value(http_status) AS http_status,
