@@ -11,8 +11,8 @@ A surrogate is derived from the entity and a secret key:
 * a name keeps its title and gets a name of the same script, with an ending
   for the gender that the title says;
 * no two entities share a surrogate, and no surrogate is an entity that occurs
-  in the texts.  This is checked over all texts.  Entities that fail are drawn
-  again, and only the documents that hold one of them need a lookup.
+  in the texts.  This is checked over all texts, and entities that fail are
+  drawn again.
 
 The whole plan is made of SQL functions.
 """
@@ -97,9 +97,8 @@ def _value(kind: Column, entity: Column) -> Column:
     return F.when(kind.isin("phone", "card"), F.regexp_replace(entity, "[^0-9]", "")).when(kind == "email", F.lower(entity)).otherwise(entity)
 
 
-def _parts(entity: Column) -> Column:
+def _parts(entity: Column, kind: Column) -> Column:
     """The entities in a match as (kind, value): one, or each word of a name with its role and gender."""
-    kind = _kind(entity)
     words = F.split(entity, " ")
     gender = F.when(entity.rlike(f"^(?:{FEMALE_TITLES})\\b"), "f").otherwise("m")
     named = F.transform(
@@ -140,21 +139,29 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     )
 
 
-def _redrawn(mentions: DataFrame, key: str, scratch: ScratchTables) -> DataFrame:
-    """The entities whose first surrogate isn't theirs alone, with the number of the draw that is."""
+def _drawn(parts: DataFrame, key: str, scratch: ScratchTables) -> DataFrame:
+    """A surrogate ``new`` for each entity (kind, value) that is neither another's nor an entity itself."""
     own = F.when(F.col("kind").isin("ff", "fm"), "family").otherwise(F.col("kind"))
-    entities = mentions.select("kind", "value").distinct().withColumn("attempt", F.lit(0))
-    drawn = scratch.save(entities.withColumn("new", _surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key)))
+    entities = parts.select("kind", "value").distinct().withColumn("attempt", F.lit(0))
     while True:
-        taken = drawn.groupBy("new").agg(F.min(F.struct("attempt", own.alias("role"), "value")).alias("owner"))
+        drawn = scratch.save(entities.withColumn("new", _surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key)))
+        taken = scratch.save(drawn.groupBy("new").agg(F.min(F.struct("attempt", own.alias("role"), "value")).alias("owner")))
         real = drawn.select(F.col("value").alias("new"), F.lit(True).alias("real")).distinct()
         clash = (F.col("owner.value") != F.col("value")) | (F.col("owner.role") != own) | F.col("real").isNotNull()
-        judged = scratch.save(drawn.join(scratch.save(taken), "new").join(real, "new", "left").withColumn("clash", clash).drop("owner", "real"))
+        judged = scratch.save(drawn.join(taken, "new").join(real, "new", "left").withColumn("clash", clash).drop("owner", "real"))
         if judged.filter("clash").isEmpty():
-            return judged.filter("attempt > 0").select("kind", "value", "attempt")
-        attempt = F.col("attempt") + F.col("clash").cast("int")
-        again = judged.select("kind", "value", attempt.alias("attempt"))
-        drawn = scratch.save(again.withColumn("new", _surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key)))
+            return judged.select("kind", "value", "new")
+        entities = judged.select("kind", "value", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
+
+
+def _written(entity: Column, kind: Column, new: Column) -> Column:
+    """The surrogates ``new`` of an entity's parts, in the layout of the entity."""
+    digits_up_to = lambda i: F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), "[^0-9]", ""))
+    laid_out = F.transform(
+        _chars(entity), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(new[0], digits_up_to(i), F.lit(1))).otherwise(c)
+    )
+    name = F.concat_ws(" ", F.substring_index(entity, " ", 1), F.array_join(new, " "))
+    return F.when(kind == "name", name).when(kind.isin("phone", "card"), F.array_join(laid_out, "")).otherwise(new[0])
 
 
 def replace_entities(docs: DataFrame, key: str, scratch: ScratchTables, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -166,35 +173,22 @@ def replace_entities(docs: DataFrame, key: str, scratch: ScratchTables, id_col:
     """
     text = docs[text_col]
     found = docs.select(docs[id_col].alias("id"), F.explode(F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("entity"))
-    mentions = scratch.save(found.select("id", F.inline(_parts(F.col("entity")))).distinct())
-    again = scratch.save(_redrawn(mentions, key, scratch))
-    entry = F.struct(F.concat_ws(":", "kind", "value"), "attempt")
-    lookups = mentions.join(again, ["kind", "value"]).groupBy("id").agg(F.map_from_entries(F.collect_set(entry)).alias("draws"))
+    mentions = scratch.save(found.distinct())
+    entities = scratch.save(mentions.select("entity").distinct().withColumn("form", _kind(F.col("entity"))))
+    parts = scratch.save(entities.select("entity", "form", F.posexplode(_parts(F.col("entity"), F.col("form")))).select("entity", "form", "pos", "col.*"))
+    new = parts.join(_drawn(parts, key, scratch), ["kind", "value"]).groupBy("entity", "form")
+    new = new.agg(F.sort_array(F.collect_list(F.struct("pos", "new"))).alias("new"))
+    surrogates = scratch.save(new.select("entity", _written(F.col("entity"), F.col("form"), F.col("new.new")).alias("surrogate")))
+    # A document has few entities, so its own lookup is small.
+    lookups = mentions.join(surrogates, "entity").groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("new"))
     lookups = scratch.save(lookups.withColumnRenamed("id", "lookup_id"))
 
-    draws = lookups["draws"]
-
-    def fresh(part: Column) -> Column:
-        attempt = F.coalesce(F.element_at(draws, F.concat_ws(":", part["kind"], part["value"])), F.lit(0))
-        return _surrogate(part["kind"], part["value"], attempt, key)
-
-    def written(entity: Column) -> Column:
-        """The surrogate in the layout of the entity."""
-        kind, parts = _kind(entity), _parts(entity)
-        new = fresh(parts[0])
-        before = lambda i: F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), "[^0-9]", ""))
-        laid_out = F.array_join(
-            F.transform(_chars(entity), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(new, before(i), F.lit(1))).otherwise(c)), ""
-        )
-        name = F.concat_ws(" ", F.substring_index(entity, " ", 1), F.array_join(F.transform(parts, fresh), " "))
-        return F.when(kind == "name", name).when(kind.isin("phone", "card"), laid_out).otherwise(new)
-
     # The text between the entities, and the entities: one more of the former.
-    between, entities = F.split(text, ANY, -1), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    joined = F.array_join(F.zip_with(between, F.transform(entities, written), lambda t, e: F.concat(t, F.coalesce(e, F.lit("")))), "")
-    changed = F.when(F.size(entities) > 0, joined).otherwise(text)
+    between, inside = F.split(text, ANY, -1), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+    joined = F.zip_with(between, inside, lambda t, e: F.concat(t, F.coalesce(F.element_at(lookups["new"], e), F.lit(""))))
+    changed = F.when(lookups["new"].isNull(), text).otherwise(F.array_join(joined, ""))
     columns = [changed.alias(c) if c == text_col else docs[c] for c in docs.columns]
-    n_replaced = F.greatest(F.coalesce(F.size(entities), F.lit(0)), F.lit(0)).alias("n_replaced")
+    n_replaced = F.when(lookups["new"].isNull(), 0).otherwise(F.size(inside)).alias("n_replaced")
     return docs.join(lookups, docs[id_col].eqNullSafe(lookups["lookup_id"]), "left").select(*columns, n_replaced)
 
 
