@@ -16,6 +16,7 @@ text; an empty load adds nothing.
 
 from __future__ import annotations
 
+from hashlib import md5
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +41,7 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int):
         self.spark = spark
-        self.table = f"digest_index_{abs(hash((folder, buckets))):x}"
+        self.table = "digest_index_" + md5(f"{buckets} {folder}".encode()).hexdigest()
         location = folder.replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
