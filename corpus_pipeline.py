@@ -44,7 +44,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over ``<folder>/documents.parquet``; returns the packed pieces."""
+    """All stages over ``<folder>/documents.parquet``; returns the packed pieces with their token ids."""
     scratch = ScratchTables(spark, "pipeline")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in STAGES:

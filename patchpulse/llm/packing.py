@@ -158,12 +158,12 @@ def pack(examples: DataFrame, vocabulary: str, limits: Limits = Limits(), pool:
 
 
 def pack_rows(docs: DataFrame) -> DataFrame:
-    """Pack documents (doc_id, text) as plain text, with a checksum in place of the token ids."""
+    """Pack documents (doc_id, text) as plain text; returns the pieces with their token ids."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = pack(docs.withColumn("prompt", F.lit("")), vocabulary)
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(docs.withColumn("prompt", F.lit("")), vocabulary)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of every document stands in sequences of at most 1,024 tokens."""
-    return pack_rows(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Where each piece of every document stands in sequences of at most 1,024 tokens, with a checksum in place of the token ids."""
+    pieces = pack_rows(spark.read.parquet(f"{folder}/documents.parquet"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
