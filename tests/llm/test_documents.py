@@ -134,6 +134,16 @@ def test_similar_lines_keep_the_first(spark, scratch):
     assert (left[2], left[3], left[900], left[901]) == ("unlike\n", "", None, "")
 
 
+def test_short_lines_that_differ_by_a_word_are_similar(spark, scratch):
+    lines = [
+        "Subscribe to our newsletter and get the latest news every day",
+        "Subscribe to our newsletter and get all the latest news every day",
+        "Call our office in the morning and ask for the price of a boat",
+    ]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id: r.kept for r in line_dedup.similar_lines(docs, scratch).collect()} == {0: True, 1: False, 2: True}
+
+
 def test_pieces_round_trip_and_have_the_best_score(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = [(1, "Hello  world, naïve 漢字 \n x"), (2, " lead and trail "), *((i, t) for i, t, *_ in varied_texts(20) + ODD)]
