@@ -9,8 +9,8 @@ appended.  The whole plan is made of SQL functions.
 
 Defined results for odd input: a null text counts as empty; equal texts differ
 at most in the case of A-Z; of the equal texts of a load the largest id stays,
-unless an earlier load brought the text already; rows that share an id are one
-document and stay or go together; a null id stays only if no other row has its
+unless an earlier load brought the text already; rows that share both id and
+text get the same verdict; a null id stays only if no row with an id has its
 text; an empty load adds nothing.
 """
 
@@ -92,8 +92,21 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents that stay, with the columns they came with."""
+    """One row of each text, with the columns it came with.
+
+    Rows are told apart by id and text together, so those without an id, or
+    with the same one, don't go because another of them is a copy.
+    """
     scratch = ScratchTables(spark, "exact-dedup")
-    found = deduplicate(docs, new_index(spark, scratch), scratch)
-    gone = scratch.save(found.filter("not kept").select(F.col("doc_id").alias("gone_id")).distinct())
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+    found = scratch.save(deduplicate(docs, new_index(spark, scratch), scratch).select("doc_id", "digest", "kept"))
+    gone = scratch.save(found.filter("not kept").select(F.col("doc_id").alias("gone_id"), F.col("digest").alias("gone_digest")).distinct())
+    digest = text_digest(docs["text"])
+    left = docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]) & (digest == gone["gone_digest"]), "left_anti")
+    # Rows that agree in id and text are all kept so far.
+    repeated = scratch.save(found.filter("kept").groupBy("digest").count().filter("count > 1").select(F.col("digest").alias("repeated")))
+    if repeated.isEmpty():
+        return left
+    single = left.join(repeated, digest == repeated["repeated"], "left_anti")
+    several = left.join(repeated, digest == repeated["repeated"], "left_semi")
+    first = several.select(digest.alias("digest"), F.struct(*[docs[c] for c in docs.columns]).alias("row")).dropDuplicates(["digest"])
+    return single.union(first.select("row.*"))

@@ -67,6 +67,13 @@ def test_exact_dedup_keeps_the_largest_id_and_remembers_earlier_loads(spark, scr
     assert index.rows().count() == 6
 
 
+def test_one_row_of_each_text_stays_whatever_the_ids(spark):
+    rows = [(None, "copy"), (None, "alone"), (None, "twice"), (None, "twice"), (1, "COPY"), (2, "copy"), (2, "other"), (1, "own"), (3, "again"), (3, "again"), (None, None)]
+    left = exact_dedup.drop_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(2, "copy"), (None, "alone"), (None, "twice"), (2, "other"), (1, "own"), (3, "again"), (None, None)]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_filters_keep_columns_with_clashing_names(spark):
     docs = spark.createDataFrame(varied_texts() + ODD, DOCS)
     for left in (exact_dedup.drop_duplicates(spark, docs), ngram_join.drop_near_duplicates(spark, docs)):
