@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -108,14 +108,13 @@ def fit_linear(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, rid
     return w[:-1], float(w[-1])
 
 
-def score_documents(
+def learnt_scorer(
     docs: DataFrame, labels: DataFrame, scratch: ScratchTables, max_rows: int = 20_000, max_terms: int = 600, voters: int = 24, support: int = 4
-) -> DataFrame:
-    """Score documents (doc_id, text) for toxicity as ``labels`` (doc_id, toxic) marks it.
+) -> Callable[[pd.Series], np.ndarray]:
+    """Learn from documents (doc_id, text) and ``labels`` (doc_id, toxic); returns a function that scores texts from 0 to 1.
 
     At most ``max_rows`` labelled rows outside the held-out fold are learnt
-    from, chosen by a hash of their id.  Returns one row per document: doc_id,
-    held_out, score from 0 to 1, predicted (1 from a score of 0.5).
+    from, chosen by a hash of their id.
 
     Null texts count as empty and get the score of a text without any telling
     term.  Labels that are null, or belong to no document, are skipped.  If the
@@ -152,11 +151,25 @@ def score_documents(
             features[k, found] = 1
         weights, base = fit_linear(features, np.array([belief[v] for v in rows["votes"].tolist()]), rows["n"].to_numpy())
 
+    def score(texts: pd.Series) -> np.ndarray:
+        logits = np.array([base + weights[hits(text)].sum() for text in texts])
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-logits))
+
+    return score
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """Score documents (doc_id, text) for toxicity as ``labels`` (doc_id, toxic) marks it.
+
+    Returns one row per document: doc_id, held_out, score from 0 to 1,
+    predicted (1 from a score of 0.5).
+    """
+    scorer = learnt_scorer(docs, labels, scratch)
+
     def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            logits = np.array([base + weights[hits(text)].sum() for text in batch["text"]])
-            with np.errstate(over="ignore"):
-                yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-logits))})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scorer(batch["text"])})
 
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("score", T.DoubleType())])
     scored = docs.select("doc_id", "text").mapInPandas(score, schema)
@@ -170,8 +183,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier doesn't find toxic, with the columns they came with."""
-    scratch = ScratchTables(spark, "toxicity")
-    scores = score_documents(docs, labels, scratch)
-    toxic = scratch.save(scores.filter("predicted = 1").select(F.col("doc_id").alias("toxic_id")).distinct())
-    return docs.join(toxic, docs["doc_id"] == toxic["toxic_id"], "left_anti")
+    """The documents that the classifier doesn't find toxic, with the columns they came with.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    scorer = learnt_scorer(docs, labels, ScratchTables(spark, "toxicity"))
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(scorer(texts))
+
+    return docs.filter(score(docs["text"]) < 0.5)

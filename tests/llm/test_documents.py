@@ -182,3 +182,12 @@ def test_toxicity_is_learnt_for_held_out_rows(spark, scratch):
     assert sum(r.predicted == int(r.doc_id % 4 == 0) for r in held) >= 0.95 * len(held)
     assert all(0 <= r.score < 0.5 for i, r in got.items() if i >= 900)
     assert {r.score for r in toxicity.score_documents(docs, labels.limit(0), scratch).collect()} == {0.0}
+
+
+def test_toxic_rows_go_whatever_their_ids(spark):
+    rows = [(k, f"word{k} snarkoid grobbish" if k % 4 == 0 else f"word{k} kindly") for k in range(200)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k, _ in rows], "doc_id long, toxic int")
+    odd = [(None, "snarkoid grobbish"), (None, "kindly"), (1, "grobbish snarkoid"), (None, None)]
+    left = toxicity.drop_toxic(spark, spark.createDataFrame(rows + odd, "doc_id long, text string"), labels)
+    expected = [r for r in rows + odd if "snarkoid" not in (r[1] or "")]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(expected, key=str)
