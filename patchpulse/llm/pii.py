@@ -36,7 +36,7 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
     "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?!\w)",
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{8,15}(?!\w)",
-    "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|[0-9a-f]{16,128})(?!\w)",
+    "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|[0-9a-f]{16,}+)(?!\w)",
     "name": rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {_NAME}(?: {_NAME})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())

@@ -123,6 +123,13 @@ def test_surrogates_are_consistent_and_distinct(spark, scratch):
         assert (found[doc_id].text, found[doc_id].n_replaced) == (text, 0)
 
 
+def test_long_hexadecimal_secrets_are_replaced_whole(spark, scratch):
+    secrets = {n: "".join(random.Random(n).choices("0123456789abcdef", k=n)) for n in (16, 128, 129, 512, 5000)}
+    docs = spark.createDataFrame([(n, f"key {secret} end") for n, secret in secrets.items()], "doc_id long, text string")
+    for n, text, replaced in pii.replace_entities(docs, "key", scratch).collect():
+        assert replaced == 1 and secrets[n] not in text and re.fullmatch(f"key [0-9a-f]{{{n}}} end", text)
+
+
 def test_surrogates_stay_distinct_where_few_are_possible(spark, scratch):
     texts = [(k, f"from 10.0.{k // 200}.{k % 200}") for k in range(1500)]
     names = [(5000 + k, f"Mr {a}{b}x") for k, (a, b) in enumerate((a, b) for a in "ABCDEFGHIJKLMNOPQRST" for b in ascii_lowercase)]
