@@ -64,7 +64,8 @@ def top_matches(
 
     Vectors that are null or hold null or non-finite components take no part.
     Vectors of different lengths are compared as if zeros followed the shorter
-    one.  A row is never matched with rows of its own id.
+    one.  Rows that share an id count as one, with the smallest of their
+    vectors, so an id is one query and takes one rank at most.
     """
     whole = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))"
     usable = vectors.select("vec_id", "embedding").filter(whole)
@@ -72,7 +73,10 @@ def top_matches(
     # Vectors with the same largest components point the same way.
     strongest = F.expr("slice(reverse(array_sort(transform(vector, (x, i) -> struct(x, i)))), 1, 2).i")
     rows = scratch.save(usable.select("vec_id", vector.alias("vector")).withColumn("place", strongest))
-    n = rows.count()
+    n, named, ids = rows.agg(F.count("*"), F.count("vec_id"), F.countDistinct("vec_id")).first()
+    if ids < named:
+        least = rows.filter("vec_id is not null").groupBy("vec_id").agg(F.min(F.struct("vector", "place")).alias("least"))
+        rows = scratch.save(least.select("vec_id", "least.*").union(rows.filter("vec_id is null")))
     ordered = rows.repartitionByRange(max(1, -(-n // shard)), "place", "vec_id").sortWithinPartitions("place", "vec_id")
     numbered = ordered.select("vec_id", "vector", F.spark_partition_id().alias("shard"), F.monotonically_increasing_id().alias("at"))
     shards = scratch.save(numbered)

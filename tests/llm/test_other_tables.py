@@ -23,6 +23,15 @@ def test_top_matches_equal_brute_force(spark, scratch, shard):
     assert topk.top_matches(rows.limit(0), "vec_id % 50 = 0", scratch).count() == 0
 
 
+def test_repeated_vectors_take_one_rank(spark, scratch):
+    rng = np.random.default_rng(2)
+    rows = [(k, rng.normal(size=4).round(1).tolist()) for k in range(60)]
+    search = lambda rows: topk.top_matches(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id % 50 = 0", scratch, shard=20)
+    once = sorted(map(tuple, search(rows).collect()))
+    assert len(once) == 10
+    assert sorted(map(tuple, search(rows + rows[50:51] + 3 * rows[:20]).collect())) == once
+
+
 def test_longest_rule_decides_and_distrust_follows_links_backwards(spark, scratch):
     rules = spark.createDataFrame([("allow", "good.org/"), ("block", "good.org/ads/"), ("block", "bad.com/")], "verdict string, rule string")
     link = lambda host: f'<a class="x" HREF="https://{host}/page">x</a>'
