@@ -70,10 +70,10 @@ class PieceVocabulary:
 
 
 def encode(docs: DataFrame, model_file: str, texts_at_once: int = 256, known_words: int = 400_000) -> DataFrame:
-    """Encode documents (doc_id, text); returns doc_id and ``ids``.
+    """Encode documents (doc_id, text); returns doc_id, ``ids`` and ``restored``: whether decoding the ids gives the text back.
 
-    Null and empty texts have no ids.  The marks ``▁`` of a text itself are
-    read back as spaces, as the model defines it.
+    Null and empty texts have no ids and count as restored.  The marks ``▁`` of
+    a text itself are read back as spaces, as the model defines it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,9 +86,11 @@ def encode(docs: DataFrame, model_file: str, texts_at_once: int = 256, known_wor
                     known = {}
                 known |= vocabulary.encode_words(set().union(*words) - known.keys())
                 ids = [np.array([i for word in text for i in known[word]], np.int32) for text in words]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+                restored = [vocabulary.decode(i) == (t or "") for i, t in zip(ids, part.column(1).to_pylist(), strict=True)]
+                columns = [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(restored, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "restored"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, restored boolean")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -104,5 +106,5 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The pieces of every document."""
+    """The pieces of every document, and whether they give its text back."""
     return encode(spark.read.parquet(f"{folder}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -177,6 +177,12 @@ def test_pieces_round_trip_and_have_the_best_score(spark):
         assert sum(score[i] for i in ids) == best(word)
 
 
+def test_encoding_says_which_texts_come_back(spark):
+    docs = spark.createDataFrame([(1, "Two  spaces, 漢字\n"), (2, "a▁mark"), (3, None), (4, "")], "doc_id long, text string")
+    got = pieces.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()
+    assert {r.doc_id: r.restored for r in got} == {1: True, 2: False, 3: True, 4: True}
+
+
 def test_toxicity_is_learnt_for_held_out_rows(spark, scratch):
     rng = random.Random(5)
     words = ["".join(rng.choices(ascii_lowercase, k=6)) for _ in range(300)]
