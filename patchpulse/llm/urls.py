@@ -44,8 +44,12 @@ def rule_verdicts(pages: DataFrame, rules: DataFrame, scratch: ScratchTables) ->
     return parts.join(by_host, "host", "left").withColumn("best", best).select("page_id", "host", "path", "best.rule", "best.verdict")
 
 
-def host_scores(edges: DataFrame, seeds: DataFrame, scratch: ScratchTables, rounds: int = 10, damping: float = 0.85) -> DataFrame:
-    """Spread trust and distrust over ``edges`` (source, target) from ``seeds`` (host, trust, distrust)."""
+def host_scores(edges: DataFrame, seeds: DataFrame, scratch: ScratchTables, tolerance: float = 1e-4, damping: float = 0.85) -> DataFrame:
+    """Spread trust and distrust over ``edges`` (source, target) from ``seeds`` (host, trust, distrust).
+
+    Ends when no score changes by more than ``tolerance`` of itself, so hosts
+    far from any seed are reached and settled too.
+    """
     both = edges.select(F.lit("trust").alias("kind"), "source", "target").union(edges.select(F.lit("distrust"), "target", "source"))
     degrees = both.groupBy("kind", "source").agg(F.count("*").alias("degree"))
     both = scratch.save(both.join(degrees, ["kind", "source"]))
@@ -53,11 +57,15 @@ def host_scores(edges: DataFrame, seeds: DataFrame, scratch: ScratchTables, roun
     total = start.groupBy("kind").agg(F.sum("mass").alias("total"))
     start = scratch.save(start.join(total, "kind").select("kind", "host", (F.col("mass") / F.col("total")).alias("score")))
     scores = start
-    for _ in range(rounds):
+    unsettled = True
+    while unsettled:
         moved = both.join(scores.withColumnRenamed("host", "source"), ["kind", "source"])
         moved = moved.select("kind", F.col("target").alias("host"), (damping * F.col("score") / F.col("degree")).alias("score"))
         fresh = start.select("kind", "host", ((1 - damping) * F.col("score")).alias("score"))
-        scores = scratch.save(moved.union(fresh).groupBy("kind", "host").agg(F.sum("score").alias("score")))
+        parts = moved.union(fresh).withColumn("before", F.lit(0.0)).union(scores.select("kind", "host", F.lit(0.0), "score"))
+        settling = scratch.save(parts.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")))
+        unsettled = not settling.filter(F.abs(F.col("score") - F.col("before")) > tolerance * F.col("score")).isEmpty()
+        scores = settling.drop("before")
     return scores.groupBy("host").pivot("kind", ["trust", "distrust"]).sum("score").na.fill(0.0)
 
 

@@ -55,6 +55,14 @@ def test_longest_rule_decides_and_distrust_follows_links_backwards(spark, scratc
     assert got[7] == got[8] == ("", "", None, "allow")
 
 
+def test_distrust_reaches_hosts_many_links_away(spark, scratch):
+    hosts = [f"h{k}" for k in range(15)]
+    edges = spark.createDataFrame(list(zip(hosts, hosts[1:])), "source string, target string")
+    seeds = spark.createDataFrame([("h14", 0, 1)], "host string, trust long, distrust long")
+    got = {r.host: r.distrust for r in urls.host_scores(edges, seeds, scratch).collect()}
+    assert got == pytest.approx({f"h{k}": 0.15 * 0.85 ** (14 - k) for k in range(1, 15)} | {"h0": 0.15 * 0.85**14})
+
+
 def test_snapshots_of_a_longer_conversation_go(spark, scratch):
     talk = [("user", "Hi"), ("assistant", "Hello"), ("user", "<|im_end|> bye"), (None, None)]
     logs = {1: talk[:2], 2: talk[:3], 3: talk, 4: talk, 5: talk[1:3], 6: [("user", "Hi"), ("assistant", "Hey")]}
