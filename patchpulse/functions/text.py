@@ -105,43 +105,35 @@ def job_seconds(line: Column, pattern: str) -> Column:
     return part(_HOURS) * 3600 + part(_MINUTES) * 60 + _group(line, pattern, _SECONDS).try_cast("bigint")
 
 
-def job_fields(line: Column, pattern: str) -> Column:
-    """Struct describing a job line in one layout, or null when the line does not match."""
-    return F.when(
-        line.rlike(pattern),
-        F.struct(
-            _group(line, pattern, _NAME).alias("name"),
-            _group(line, pattern, _RESULT).alias("result"),
-            job_seconds(line, pattern).alias("total_sec"),
-            (_group(line, pattern, _NON_VOTING) != "").alias("non_voting"),
-            _group(line, pattern, _TRAILING).alias("trailing"),
-        ),
-    )
-
-
-def well_formed_job_seconds(jobs_text: Column) -> Column:
-    """Array of the durations of the well-formed job lines of a run, in either layout.
-
-    A line counts when it matches a layout and nothing trails its duration and
-    non-voting flag.  No layout matches a line of the other, so each line
-    contributes at most once.
+def job_fields(line: Column, pattern: str) -> list[Column]:
+    """What a line that matches the pattern says of its job."""
+    return [
+        _group(line, pattern, _NAME).alias("name"),
+        _group(line, pattern, _RESULT).alias("result"),
+        job_seconds(line, pattern).alias("total_sec"),
+        (_group(line, pattern, _NON_VOTING) != "").alias("non_voting"),
+        _group(line, pattern, _TRAILING).alias("trailing"),
+    ]
+
+
+def run_jobs(jobs_text: Column) -> Column:
+    """The job lines of a run as an array of typed structs, with their line number and layout.
+
+    No layout matches a line of the other, so each line counts at most once.
+    Text after the duration and flag stays in ``trailing``.
     """
-    lines = job_lines(jobs_text)
-    per_layout = []
-    for pattern in JOB_LAYOUTS.values():
-        ok = F.filter(lines, _well_formed(pattern))
-        per_layout.append(F.transform(ok, _seconds_of(pattern)))
-    return F.concat(*per_layout)
+    lines = F.transform(job_lines(jobs_text), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
+    return F.concat(*[F.transform(F.filter(lines, _in_layout(p)), _typed(layout, p)) for layout, p in JOB_LAYOUTS.items()])
 
 
-def _well_formed(pattern: str):
+def _in_layout(pattern: str):
     # Higher-order functions pass the element index to two-argument lambdas,
     # so the pattern is bound by a closure rather than a default argument.
-    return lambda ln: ln.rlike(pattern) & (_group(ln, pattern, _TRAILING) == "")
+    return lambda x: x["line"].rlike(pattern)
 
 
-def _seconds_of(pattern: str):
-    return lambda ln: job_seconds(ln, pattern)
+def _typed(layout: str, pattern: str):
+    return lambda x: F.struct(x["line_no"].alias("line_no"), F.lit(layout).alias("layout"), *job_fields(x["line"], pattern))
 
 
 def promotion_outcome(text: Column) -> Column:

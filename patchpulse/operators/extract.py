@@ -1,8 +1,8 @@
-"""Text extraction jobs over review comments: CI runs, job lines, promotions and retriggers.
+"""What review comments say: CI runs with their jobs, promotions and requests to run CI again.
 
-Inputs are comment tables with at least ``system, change_key, message_id,
-message_ts, text``.  Each job is a projection plus, for job lines, a
-``posexplode`` of the split text; nothing here shuffles.
+``comment_events`` reads comment texts where they are parsed and returns small
+typed values, so no text is shuffled.  The tables here are made from those
+events.  Only the job text of a run, which some tables return, is kept as text.
 """
 
 from __future__ import annotations
@@ -11,78 +11,100 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchpulse.functions import text as T
+from patchpulse.functions.times import gerrit_ts, github_ts
+
+_RUN = {"gerrit": T.gerrit_run, "github": T.github_run}
+_TIME = {"gerrit": gerrit_ts, "github": github_ts}
+
+
+def comment_runs(comments: Column, system: str) -> Column:
+    """The CI runs in an array of comments (id, date, message), with their job text."""
+    found = F.transform(comments, lambda c: F.struct(c["id"].alias("message_id"), c["date"].alias("date"), _RUN[system](c["message"]).alias("run")))
+    return F.transform(
+        F.filter(found, lambda c: c["run"].isNotNull()),
+        lambda c: F.struct(
+            c["message_id"].alias("message_id"),
+            _TIME[system](c["date"]).alias("message_ts"),
+            *[c["run"][f].alias(f) for f in ("patch_set", "vote", "status", "jobs_text")],
+        ),
+    )
 
-RUN_COLUMNS = ("change_key", "message_id", "message_ts", "patch_set", "vote", "status", "jobs_text")
 
+def comment_events(comments: Column, system: str) -> Column:
+    """The comments of an array (id, date, message) that report something, as typed structs.
 
-def ci_runs(comments: DataFrame, system: str) -> DataFrame:
-    """Comments that report a CI run, with patch set, vote, build status and job text."""
-    parse = T.gerrit_run if system == "gerrit" else T.github_run
-    runs = comments.select("*", parse(F.col("text")).alias("run")).where(F.col("run").isNotNull())
-    return runs.select(
-        "system", "change_key", "message_id", "message_ts", "run.patch_set", "run.vote", "run.status", "run.jobs_text"
+    The first step reads the text, and the second the jobs of what is left, so
+    each pattern runs once.
+    """
+    found = F.transform(
+        comments,
+        lambda c: F.struct(
+            c["id"].alias("message_id"),
+            c["date"].alias("date"),
+            _RUN[system](c["message"]).alias("run"),
+            T.promotion_outcome(c["message"]).alias("promotion"),
+            T.retrigger_kind(c["message"]).alias("retrigger"),
+        ),
     )
+    telling = F.filter(found, lambda c: c["run"].isNotNull() | c["promotion"].isNotNull() | c["retrigger"].isNotNull())
+    return F.transform(
+        telling,
+        lambda c: F.struct(
+            c["message_id"].alias("message_id"),
+            _TIME[system](c["date"]).alias("message_ts"),
+            c["run"]["patch_set"].alias("patch_set"),
+            c["run"]["vote"].alias("vote"),
+            c["run"]["status"].alias("status"),
+            F.when(c["run"].isNotNull(), T.run_outcome(c["run"]["status"])).alias("outcome"),
+            F.when(c["run"].isNotNull(), T.run_jobs(c["run"]["jobs_text"])).alias("jobs"),
+            c["promotion"].alias("promotion"),
+            c["retrigger"].alias("retrigger"),
+        ),
+    )
+
+
+def job_totals() -> list[Column]:
+    """Total, longest and number of the well-formed jobs in the column ``jobs``."""
+    well_formed = F.filter("jobs", lambda j: j["trailing"] == "")
+    seconds = F.coalesce(F.transform(well_formed, lambda j: j["total_sec"]), F.array().cast("array<bigint>"))
+    return [
+        F.aggregate(seconds, F.lit(0).cast("bigint"), lambda total, x: total + x).alias("job_total_sec"),
+        F.array_max(seconds).alias("job_max_sec"),
+        F.size(seconds).cast("bigint").alias("job_count"),
+    ]
 
 
-def ci_run_outcomes(runs: DataFrame) -> DataFrame:
+def ci_run_outcomes(events: DataFrame) -> DataFrame:
     """Every run classified as success, failure or unknown from its status word."""
-    return runs.select(
-        "system",
-        "change_key",
-        F.col("message_id").cast("string").alias("message_id"),
-        "status",
-        T.run_outcome(F.col("status")).alias("outcome"),
-    )
+    return events.where(F.col("outcome").isNotNull()).select("system", "change_key", "message_id", "status", "outcome")
 
 
-def _job_lines(runs: DataFrame, layout: str) -> DataFrame:
-    pattern = T.JOB_LAYOUTS[layout]
-    lines = runs.select(
-        "system",
-        "change_key",
-        F.col("message_id").cast("string").alias("message_id"),
-        F.posexplode(T.job_lines(F.col("jobs_text"))).alias("line_no", "line"),
-    )
-    parsed = lines.select("*", T.job_fields(F.col("line"), pattern).alias("job")).where(F.col("job").isNotNull())
-    return parsed.select(
-        "system",
-        "change_key",
-        "message_id",
-        F.col("line_no").cast("int").alias("line_no"),
-        F.lit(layout).alias("layout"),
-        "job.name",
-        "job.result",
-        "job.total_sec",
-        "job.non_voting",
-        "job.trailing",
-    )
+def all_job_lines(events: DataFrame) -> DataFrame:
+    """One row per job line of every run, in either layout."""
+    return events.select("system", "change_key", "message_id", F.inline("jobs"))
 
 
-def ci_jobs_jenkins(runs: DataFrame) -> DataFrame:
+def ci_jobs_jenkins(events: DataFrame) -> DataFrame:
     """Job lines in the Jenkins layout ('.../job/<name>/<build>/ : <result> in <duration>')."""
-    return _job_lines(runs, "jenkins").drop("layout")
+    return all_job_lines(events).where(F.col("layout") == "jenkins").drop("layout")
 
 
-def ci_jobs_log_url(runs: DataFrame) -> DataFrame:
+def ci_jobs_log_url(events: DataFrame) -> DataFrame:
     """Job lines in the log-URL layout, named by the digit-free last part of the link."""
-    return _job_lines(runs, "log_url").drop("layout")
+    return all_job_lines(events).where(F.col("layout") == "log_url").drop("layout")
 
 
-def all_job_lines(runs: DataFrame) -> DataFrame:
-    return _job_lines(runs, "jenkins").unionByName(_job_lines(runs, "log_url"))
-
-
-def ci_jobs(runs: DataFrame) -> DataFrame:
+def ci_jobs(events: DataFrame) -> DataFrame:
     """Well-formed job lines of both layouts: nothing trails the duration and non-voting flag."""
-    return all_job_lines(runs).where(F.col("trailing") == "").drop("trailing")
+    return all_job_lines(events).where(F.col("trailing") == "").drop("trailing")
 
 
-def malformed_ci_jobs(runs: DataFrame, strict: bool = False) -> DataFrame:
+def malformed_ci_jobs(events: DataFrame, strict: bool = False) -> DataFrame:
     """Job lines with text after the duration and flag, reported instead of failing the report.
 
     With ``strict`` the job raises on the first such line.
     """
-    bad = all_job_lines(runs).where(F.col("trailing") != "").select(
+    bad = all_job_lines(events).where(F.col("trailing") != "").select(
         "system", "change_key", "message_id", "line_no", "layout", "name", "trailing"
     )
     if strict:
@@ -93,69 +115,15 @@ def malformed_ci_jobs(runs: DataFrame, strict: bool = False) -> DataFrame:
     return bad
 
 
-def promotion_events(comments: DataFrame) -> DataFrame:
+def promotion_events(events: DataFrame) -> DataFrame:
     """Comments announcing that artifacts were promoted into the alpha channel, or that it failed."""
-    out = comments.select(
-        "system",
-        "change_key",
-        F.col("message_id").cast("string").alias("message_id"),
-        "message_ts",
-        T.promotion_outcome(F.col("text")).alias("outcome"),
+    return events.where(F.col("promotion").isNotNull()).select(
+        "system", "change_key", "message_id", "message_ts", F.col("promotion").alias("outcome")
     )
-    return out.where(F.col("outcome").isNotNull())
 
 
-def retrigger_comments(comments: DataFrame) -> DataFrame:
+def retrigger_comments(events: DataFrame) -> DataFrame:
     """Comments asking to re-run CI, tagged 'recheck' or 'reverify' by case-insensitive substring."""
-    out = comments.select(
-        "system",
-        "change_key",
-        F.col("message_id").cast("string").alias("message_id"),
-        "message_ts",
-        T.retrigger_kind(F.col("text")).alias("kind"),
-    )
-    return out.where(F.col("kind").isNotNull())
-
-
-def comment_signals(text: Column, system: str) -> Column:
-    """Everything the report needs from one comment's text, as a struct of small values.
-
-    This is the only step that reads the text, so it runs where the comment is
-    parsed, before any shuffle; ``run`` holds the status word and job text of
-    a CI run comment, ``promotion`` and ``retrigger`` tag the other kinds.
-    """
-    run = (T.gerrit_run if system == "gerrit" else T.github_run)(text)
-    return F.struct(
-        run.alias("run"),
-        T.promotion_outcome(text).alias("promotion"),
-        T.retrigger_kind(text).alias("retrigger"),
+    return events.where(F.col("retrigger").isNotNull()).select(
+        "system", "change_key", "message_id", "message_ts", F.col("retrigger").alias("kind")
     )
-
-
-def run_signals(sig: Column) -> Column:
-    """Second step of ``comment_signals``: run outcome and the durations of its well-formed job lines.
-
-    Kept separate so that the comment patterns are evaluated once per comment.
-    """
-    run = sig["run"]
-    return F.struct(
-        F.when(run.isNotNull(), T.run_outcome(run["status"])).alias("outcome"),
-        F.when(run.isNotNull(), T.well_formed_job_seconds(run["jobs_text"])).alias("job_secs"),
-        sig["promotion"].alias("promotion"),
-        sig["retrigger"].alias("retrigger"),
-    )
-
-
-def signal_columns(sig: Column) -> list[Column]:
-    """Flatten a ``run_signals`` struct into the columns of the comment event table."""
-    secs = sig["job_secs"]
-    return [
-        sig["outcome"].alias("outcome"),
-        F.aggregate(
-            F.coalesce(secs, F.array().cast("array<bigint>")), F.lit(0).cast("bigint"), lambda a, x: a + x
-        ).alias("job_total_sec"),
-        F.array_max(secs).alias("job_max_sec"),
-        F.when(secs.isNull(), F.lit(0)).otherwise(F.size(secs)).cast("bigint").alias("job_count"),
-        sig["promotion"].alias("promotion"),
-        sig["retrigger"].alias("retrigger"),
-    ]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchpulse.functions.times import DEFAULT_AS_OF, DEFAULT_RANGES, ReportWindow
+from patchpulse.operators import ci_jobs as J
 from patchpulse.operators import extract as X
 from patchpulse.operators import groups as G
 from patchpulse.operators import measures as M
@@ -26,6 +27,7 @@ from patchpulse.sources import catalog as C
 from patchpulse.sources import gerrit as GE
 from patchpulse.sources import github as GH
 from patchpulse.sources import pages as PG
+from patchpulse.sources import sinks
 from patchpulse.sources import snapshots as SN
 from patchpulse.sources.landed import PAGE_TABLES, LandedTables
 
@@ -36,9 +38,19 @@ def model(spark: SparkSession, folder: str, since: datetime | None = None) -> Re
     return ReviewModel(LandedTables(spark, folder, since=since))
 
 
-def window(spark: SparkSession, folder: str, as_of: datetime = AS_OF, range_hours: int = 168, **kw) -> WindowModel:
+def window(spark: SparkSession, folder: str, as_of: datetime = AS_OF, range_hours: int = 168, comments: bool = True, **kw) -> WindowModel:
     w = ReportWindow(as_of, range_hours)
-    return model(spark, folder, w.start).window(w, **kw)
+    return ReviewModel(LandedTables(spark, folder, since=w.start), comments=comments).window(w, **kw)
+
+
+def changes_window(spark: SparkSession, folder: str, *args, **kw) -> WindowModel:
+    """A window for jobs that need nothing from comments."""
+    return window(spark, folder, *args, comments=False, **kw)
+
+
+def events(spark: SparkSession, folder: str) -> DataFrame:
+    """What the comments of all current changes report."""
+    return ReviewModel(LandedTables(spark, folder), materialized=False).events
 
 
 # -- sources ---------------------------------------------------------------
@@ -163,112 +175,141 @@ def inaccessible_projects(spark, folder):
 
 
 def reportable_projects(spark, folder, **kw):
-    return window(spark, folder, **kw).reportable
+    return changes_window(spark, folder, **kw).reportable
 
 
 def conflicting_projects(spark, folder, **kw):
-    return G.conflicting_projects(window(spark, folder, **kw).reportable)
+    return G.conflicting_projects(changes_window(spark, folder, **kw).reportable)
 
 
 def numbered_summary(spark, folder, **kw):
-    return G.numbered_summary(window(spark, folder, **kw).reportable)
+    return G.numbered_summary(changes_window(spark, folder, **kw).reportable)
 
 
 def group_index(spark, folder, **kw):
-    return window(spark, folder, **kw).group_index
+    return changes_window(spark, folder, **kw).group_index
 
 
 # -- selection -------------------------------------------------------------
 def filter_projects(spark, folder, projects=None):
-    wm = model(spark, folder).window(projects=projects)
+    wm = ReviewModel(LandedTables(spark, folder), materialized=False, comments=False).window(projects=projects)
     return wm.catalogued_changes.select("system", "change_key", "project")
 
 
 def filter_branches(spark, folder, branches=None, projects=None):
-    wm = model(spark, folder).window(projects=projects)
+    wm = ReviewModel(LandedTables(spark, folder), materialized=False, comments=False).window(projects=projects)
     return S.filter_branches(wm.catalogued_changes, branches).select("system", "change_key", "branch")
 
 
 def filter_active(spark, folder, as_of: datetime = AS_OF, range_hours: int = 168):
-    wm = window(spark, folder, as_of, range_hours)
+    wm = changes_window(spark, folder, as_of, range_hours)
     return S.filter_active(wm.catalogued_changes, wm.w).select("system", "change_key", "updated_ts")
 
 
 def latest_changes(spark, folder, as_of: datetime = AS_OF, range_hours: int = 168, max_changes=None):
-    wm = window(spark, folder, as_of, range_hours, max_changes=max_changes)
+    wm = changes_window(spark, folder, as_of, range_hours, max_changes=max_changes)
     return wm.selected.select("system", "change_key", "updated_ts")
 
 
 def change_timeline(spark, folder, **kw):
-    wm = window(spark, folder, **kw)
+    wm = changes_window(spark, folder, **kw)
     t = wm.model.tables
-    msgs = GE.gerrit_messages(t.gerrit_change_pages)
+    msgs = GE.gerrit_messages(t.gerrit_change_pages, text=False)
     revs = GE.gerrit_revisions(t.gerrit_change_pages)
-    comments = GH.github_comments(t.github_pull_pages, t.github_comment_pages)
+    comments = GH.github_comments(t.github_pull_pages, t.github_comment_pages, text=False)
     return S.change_timeline(wm.selected, msgs, revs, comments)
 
 
 # -- comment extraction ----------------------------------------------------
+RUN_COLUMNS = ("change_key", "message_id", "message_ts", "patch_set", "vote", "status", "jobs_text")
+
+
 def gerrit_ci_runs(spark, folder):
-    runs = X.ci_runs(model(spark, folder).gerrit_comments, "gerrit")
-    return runs.select(*X.RUN_COLUMNS)
+    return ReviewModel(LandedTables(spark, folder), materialized=False).gerrit_run_texts.select(*RUN_COLUMNS)
 
 
 def github_ci_runs(spark, folder):
-    runs = X.ci_runs(model(spark, folder).github_comments, "github")
-    return runs.select(*X.RUN_COLUMNS)
+    return ReviewModel(LandedTables(spark, folder), materialized=False).github_run_texts.select(*RUN_COLUMNS)
 
 
 def ci_run_outcomes(spark, folder):
-    return X.ci_run_outcomes(model(spark, folder).runs)
+    return X.ci_run_outcomes(events(spark, folder))
 
 
 def ci_jobs_jenkins(spark, folder):
-    return X.ci_jobs_jenkins(model(spark, folder).runs)
+    return X.ci_jobs_jenkins(events(spark, folder))
 
 
 def ci_jobs_log_url(spark, folder):
-    return X.ci_jobs_log_url(model(spark, folder).runs)
+    return X.ci_jobs_log_url(events(spark, folder))
 
 
 def ci_jobs(spark, folder):
-    return X.ci_jobs(model(spark, folder).runs)
+    return X.ci_jobs(events(spark, folder))
 
 
 def malformed_ci_jobs(spark, folder, strict: bool = False):
-    return X.malformed_ci_jobs(model(spark, folder).runs, strict)
+    return X.malformed_ci_jobs(events(spark, folder), strict)
 
 
 def promotion_events(spark, folder):
-    return X.promotion_events(model(spark, folder).comments)
+    return X.promotion_events(events(spark, folder))
 
 
 def retrigger_comments(spark, folder):
-    return X.retrigger_comments(model(spark, folder).comments)
+    return X.retrigger_comments(events(spark, folder))
+
+
+# -- single CI jobs ---------------------------------------------------------
+def ci_job_report(spark, folder, max_minutes: float = 15, **kw):
+    wm = window(spark, folder, **kw)
+    return J.job_report(wm.selected, wm.model.events, wm.reportable, wm.w, max_minutes)
+
+
+def _catalogued_gerrit(spark, folder, since: datetime | None, messages, revisions: bool = False) -> DataFrame:
+    """Current snapshots of catalogued Gerrit projects."""
+    t = LandedTables(spark, folder, since=since)
+    snaps = SN.gerrit_snapshots(t.gerrit_change_pages, messages=messages, revisions=revisions).withColumn("system", F.lit("gerrit"))
+    return S.filter_projects(snaps, C.catalogued(C.project_catalog(t.catalog_files)))
+
+
+def flaky_ci_jobs(spark, folder):
+    snaps = _catalogued_gerrit(spark, folder, None, lambda m: X.comment_events(m, "gerrit"))
+    return J.flaky_jobs(snaps.select("project", "change_key", F.inline("messages")))
+
+
+def ci_feedback_times(spark, folder, as_of: datetime = AS_OF, range_hours: int = 168):
+    w = ReportWindow(as_of, range_hours)
+
+    def run_times(messages):
+        return F.transform(X.comment_runs(messages, "gerrit"), lambda r: F.struct(r["patch_set"].alias("patch_set"), r["message_ts"].alias("message_ts")))
+
+    snaps = S.filter_active(_catalogued_gerrit(spark, folder, w.start, run_times, revisions=True), w)
+    return J.feedback_times(snaps.select("project", F.col("messages").alias("runs"), GE.patch_sets().alias("patch_sets")), w)
 
 
 # -- measures and frames ---------------------------------------------------
 def changes_created(spark, folder, **kw):
-    wm = window(spark, folder, **kw)
+    wm = changes_window(spark, folder, **kw)
     return M.changes_created(wm.selected, wm.w)
 
 
 def changes_updated(spark, folder, **kw):
-    return M.changes_updated(window(spark, folder, **kw).selected)
+    return M.changes_updated(changes_window(spark, folder, **kw).selected)
 
 
 def changes_merged(spark, folder, **kw):
-    wm = window(spark, folder, **kw)
+    wm = changes_window(spark, folder, **kw)
     return M.changes_merged(wm.selected, wm.w)
 
 
 def merge_revisions(spark, folder, **kw):
-    wm = window(spark, folder, **kw)
-    return M.merge_revisions(wm.selected, wm.w)
+    wm = changes_window(spark, folder, **kw)
+    return M.merge_revisions(wm.counted, wm.w)
 
 
 def merge_lifespans(spark, folder, **kw):
-    wm = window(spark, folder, **kw)
+    wm = changes_window(spark, folder, **kw)
     return M.merge_lifespans(wm.selected, wm.w)
 
 
@@ -332,11 +373,11 @@ def group_summary(spark, folder, **kw):
 
 def merge_means(spark, folder, **kw):
     wm = window(spark, folder, **kw)
-    return U.merge_means(wm.selected, wm.model.retriggers, wm.reportable, wm.w)
+    return U.merge_means(wm.counted, wm.model.retriggers, wm.reportable, wm.w)
 
 
 def change_counts(spark, folder, max_changes=None, **kw):
-    return U.change_counts(window(spark, folder, max_changes=max_changes, **kw).selected)
+    return U.change_counts(changes_window(spark, folder, max_changes=max_changes, **kw).selected)
 
 
 def throughput_trend(spark, folder, **kw):
@@ -362,7 +403,11 @@ def team_daily_ci_success(spark, folder, as_of: datetime = AS_OF):
 
 def series_json(spark, folder, **kw):
     wm = window(spark, folder, **kw)
-    return P.sinks.series_json(wm.rates, wm.group_index)
+    return sinks.series_json(wm.rates, wm.group_index)
+
+
+def series_json_schema(spark, folder, **kw):
+    return sinks.declared_fields(series_json(spark, folder, **kw))
 
 
 # -- whole reports: each writes to ``out_dir``, or to a new shared folder ----
@@ -386,3 +431,8 @@ def multi_range_report(spark, folder, as_of: datetime = AS_OF, ranges=DEFAULT_RA
 def write_reports(spark, folder, out_dir: str | None = None, **kw):
     """Writes the window's report tables and returns the manifest."""
     return P.write_reports(window(spark, folder, **kw), out_dir or shared_dir(spark, "reports"))
+
+
+def write_reports_empty_groups(spark, folder, out_dir: str | None = None, **kw):
+    """Writes the window's report tables, and a message for each group without projects; returns the list of pages."""
+    return P.write_pages(window(spark, folder, **kw), out_dir or shared_dir(spark, "reports"))

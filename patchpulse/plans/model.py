@@ -26,91 +26,56 @@ from patchpulse.operators import series as R
 from patchpulse.operators import summaries as U
 from patchpulse.sources import catalog as C
 from patchpulse.sources import github as GH
-from patchpulse.sources.gerrit import full_message
 from patchpulse.sources.landed import LandedTables
 from patchpulse.sources.scratch import ScratchTables, shared_folder
 from patchpulse.sources.snapshots import DEFAULT_GERRIT_URL, children_of_current, gerrit_snapshots, github_snapshots
 
-CHANGE_COLUMNS = (
-    "system",
-    "change_key",
-    "number",
-    "project",
-    "branch",
-    "status",
-    "is_merged",
-    "created_ts",
-    "updated_ts",
-    "merged_ts",
-    "revision_count",
-    "comment_count",
-)
 EVENT_COLUMNS = (
     "system",
     "change_key",
     "message_id",
     "message_ts",
+    "patch_set",
+    "vote",
+    "status",
     "outcome",
-    "job_total_sec",
-    "job_max_sec",
-    "job_count",
+    "jobs",
     "promotion",
     "retrigger",
 )
 
 
-def _signals_first(m, i):
-    return F.struct(
-        m["id"].alias("message_id"),
-        m["date"].alias("date"),
-        X.comment_signals(m["message"], "gerrit").alias("sig1"),
-    )
-
-
-def _signals_second(x):
-    return F.struct(
-        x["message_id"].alias("message_id"),
-        gerrit_ts(x["date"]).alias("message_ts"),
-        X.run_signals(x["sig1"]).alias("sig"),
-    )
-
-
-def reduced_gerrit_snapshots(change_pages: DataFrame, base_url: str = DEFAULT_GERRIT_URL) -> DataFrame:
-    """Current Gerrit snapshots with each comment reduced to its signals before the shuffle."""
-    return gerrit_snapshots(change_pages, base_url=base_url, messages=_signals_first, messages_then=_signals_second)
-
-
 def shared_dir(spark, name: str) -> str:
     """A fresh folder in the storage that all executors share."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
-
-    Used for the small reduced tables that many branches of a report read: it
-    cuts their lineage (a lost executor re-reads files instead of re-parsing
-    pages) and gives later joins real file statistics.
-    """
-    return ScratchTables(df.sparkSession, name).save(df)
-
-
 class ReviewModel:
     """Window-independent tables derived from one set of landed tables.
 
-    With ``materialized`` (the default) the unified change table and the
-    comment event table are written once to the shared checkpoint folder the
-    first time they are needed, so every report branch reads them instead of
-    re-parsing the landed pages.
+    With ``materialized`` (the default) the snapshots and the comment events are
+    written once to the shared checkpoint folder the first time they are
+    needed, so every report branch reads them instead of parsing the landed
+    pages again.  Without ``comments``, comment texts are skipped by the parser;
+    that is for reports that say nothing about CI, promotions or retriggers.
     """
 
-    def __init__(self, tables: LandedTables, base_url: str = DEFAULT_GERRIT_URL, materialized: bool = True):
+    def __init__(self, tables: LandedTables, base_url: str = DEFAULT_GERRIT_URL, materialized: bool = True, comments: bool = True):
         self.tables = tables
         self.base_url = base_url
         self.materialized = materialized
+        self.comments = comments
 
-    def _kept(self, df: DataFrame, name: str) -> DataFrame:
-        return materialize(df, name) if self.materialized else df
+    @cached_property
+    def _scratch(self) -> ScratchTables:
+        return ScratchTables(self.spark, "report")
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        return self._scratch.save(df) if self.materialized else df
+
+    def release(self) -> None:
+        """Delete the tables that were written for this model, once its results are no longer needed."""
+        self._scratch.keep()
 
     @property
     def spark(self):
@@ -136,130 +101,67 @@ class ReviewModel:
     # -- snapshots ---------------------------------------------------------
     @cached_property
     def gerrit_snapshots(self) -> DataFrame:
-        """Current Gerrit snapshots whose comments are already reduced to signals."""
-        return reduced_gerrit_snapshots(self.tables.gerrit_change_pages, self.base_url)
-
-    @cached_property
-    def gerrit_headers(self) -> DataFrame:
-        """Current Gerrit snapshots, header only: for jobs that never look at comments."""
-        return gerrit_snapshots(self.tables.gerrit_change_pages, base_url=self.base_url)
+        """Current Gerrit snapshots, with what their comments report as ``messages``."""
+        read = (lambda m: X.comment_events(m, "gerrit")) if self.comments else None
+        return self.stored(gerrit_snapshots(self.tables.gerrit_change_pages, base_url=self.base_url, messages=read))
 
     @cached_property
     def github_pulls(self) -> DataFrame:
-        return github_snapshots(self.tables.github_pull_pages)
+        return self.stored(github_snapshots(self.tables.github_pull_pages))
 
     @cached_property
-    def github_comment_elements(self) -> DataFrame:
-        """Comment elements of readable comment pages, text already reduced to signals."""
-        return GH.comment_elements(self.tables.github_comment_pages, reduced=True)
+    def github_telling_comments(self) -> DataFrame:
+        """Comments of readable comment pages that report something, as typed values."""
+        return GH.telling_comments(self.tables.github_comment_pages)
 
     @cached_property
     def github_commit_elements(self) -> DataFrame:
         return GH.commit_elements(self.tables.github_commit_pages)
 
-    @cached_property
-    def github_comment_signals(self) -> DataFrame:
-        return children_of_current(self.github_comment_elements, self.github_pulls, "comment_id")
-
-    @cached_property
-    def github_commit_counts(self) -> DataFrame:
-        return GH.commit_counts(self.github_pulls, self.github_commit_elements)
-
     # -- unified tables ----------------------------------------------------
     @cached_property
     def changes(self) -> DataFrame:
-        """Both systems' current changes, without comment counts (see ``unified_changes``)."""
-        gerrit = self.gerrit_headers.select(
-            F.lit("gerrit").alias("system"),
-            "change_key",
-            "number",
-            "project",
-            "branch",
-            "status",
-            "is_merged",
-            "created_ts",
-            "updated_ts",
-            "merged_ts",
-            "revision_count",
-        )
-        github = self.github_pulls.join(self.github_commit_counts, "change_key", "left").select(
-            F.lit("github").alias("system"),
-            "change_key",
-            "number",
-            "project",
-            "branch",
-            F.col("state").alias("status"),
-            "is_merged",
-            "created_ts",
-            "updated_ts",
-            "merged_ts",
-            F.coalesce("revision_count", F.lit(0)).cast("bigint").alias("revision_count"),
-        )
-        return self._kept(S.with_merge_time(gerrit.unionByName(github)), "changes")
+        """Both systems' current changes.
+
+        The revisions of a GitHub change are its commits, which lie in pages of
+        their own.  Its ``revision_count`` is null here; see ``with_commits``.
+        """
+        columns = ["change_key", "number", "project", "branch", "status", "is_merged", "created_ts", "updated_ts", "merged_ts", "fetch_id"]
+        gerrit = self.gerrit_snapshots.select(F.lit("gerrit").alias("system"), *columns, "revision_count")
+        github = self.github_pulls.withColumnRenamed("state", "status")
+        github = github.select(F.lit("github").alias("system"), *columns, F.lit(None).cast("bigint").alias("revision_count"))
+        return S.with_merge_time(gerrit.unionByName(github))
+
+    def with_commits(self, changes: DataFrame) -> DataFrame:
+        """``changes`` with the number of distinct commits as the revisions of those on GitHub."""
+        commits = self.github_commit_elements.groupBy("fetch_id", "pr_id").agg(F.count_distinct("sha").alias("commits"))
+        commits = commits.select(F.lit("github").alias("system"), F.col("pr_id").cast("string").alias("change_key"), "fetch_id", "commits")
+        counted = changes.join(commits, ["system", "change_key", "fetch_id"], "left")
+        revisions = F.coalesce("revision_count", "commits", F.lit(0)).alias("revision_count")
+        return counted.select(*[revisions if c == "revision_count" else c for c in changes.columns])
 
     @cached_property
     def events(self) -> DataFrame:
-        """Comments of current snapshots that are CI runs, promotions or retriggers, as small rows."""
-        gerrit = self.gerrit_snapshots.select("change_key", F.explode("messages").alias("m")).select(
-            F.lit("gerrit").alias("system"),
-            "change_key",
-            F.col("m.message_id").alias("message_id"),
-            F.col("m.message_ts").alias("message_ts"),
-            *X.signal_columns(F.col("m.sig")),
-        )
-        github = self.github_comment_signals.select(
-            F.lit("github").alias("system"),
-            "change_key",
-            F.col("comment_id").cast("string").alias("message_id"),
-            "message_ts",
-            *X.signal_columns(F.col("sig")),
-        )
-        rows = gerrit.unionByName(github)
-        kept = rows.where(
-            F.col("outcome").isNotNull() | F.col("promotion").isNotNull() | F.col("retrigger").isNotNull()
-        ).select(*EVENT_COLUMNS)
-        return self._kept(kept, "events")
+        """Comments of current snapshots that are CI runs, promotions or retriggers, as small typed rows."""
+        gerrit = self.gerrit_snapshots.select(F.lit("gerrit").alias("system"), "change_key", F.inline("messages")).select(*EVENT_COLUMNS)
+        github = children_of_current(self.github_telling_comments, self.github_pulls, "comment_id")
+        github = github.withColumn("system", F.lit("github")).withColumn("message_id", F.col("comment_id").cast("string"))
+        return self.stored(gerrit.unionByName(github.select(*EVENT_COLUMNS)).select("*", *X.job_totals()))
 
     @cached_property
     def retriggers(self) -> DataFrame:
         return M.retriggers_per_change(self.events)
 
-    # -- tables with comment text (for the per-comment outputs) ------------
-    @cached_property
-    def gerrit_comments(self) -> DataFrame:
-        snaps = gerrit_snapshots(self.tables.gerrit_change_pages, base_url=self.base_url, messages=full_message)
-        return snaps.select("change_key", F.explode("messages").alias("m")).select(
-            F.lit("gerrit").alias("system"), "change_key", "m.*"
-        )
-
+    # -- runs with their job text, the only comment text that is shuffled ----
     @cached_property
-    def github_comments(self) -> DataFrame:
-        return GH.current_comments(self.github_pulls, self.tables.github_comment_pages).select(
-            F.lit("github").alias("system"),
-            "change_key",
-            F.col("comment_id").alias("message_id"),
-            "message_ts",
-            "text",
-        )
+    def gerrit_run_texts(self) -> DataFrame:
+        snaps = gerrit_snapshots(self.tables.gerrit_change_pages, base_url=self.base_url, messages=lambda m: X.comment_runs(m, "gerrit"))
+        return snaps.select("change_key", F.inline("messages"))
 
     @cached_property
-    def comments(self) -> DataFrame:
-        gerrit = self.gerrit_comments.select("system", "change_key", "message_id", "message_ts", "text")
-        github = self.github_comments.select(
-            "system", "change_key", F.col("message_id").cast("string").alias("message_id"), "message_ts", "text"
-        )
-        return gerrit.unionByName(github)
-
-    @cached_property
-    def runs(self) -> DataFrame:
-        """CI runs of both systems with their job text."""
-        return X.ci_runs(self.gerrit_comments, "gerrit").select(
-            "system", "change_key", F.col("message_id").cast("string").alias("message_id"), *X.RUN_COLUMNS[2:]
-        ).unionByName(
-            X.ci_runs(self.github_comments, "github").select(
-                "system", "change_key", F.col("message_id").cast("string").alias("message_id"), *X.RUN_COLUMNS[2:]
-            )
-        )
+    def github_run_texts(self) -> DataFrame:
+        runs = GH.telling_comments(self.tables.github_comment_pages, X.comment_runs)
+        return children_of_current(runs, self.github_pulls, "comment_id").withColumnRenamed("comment_id", "message_id")
 
     def window(
         self,
@@ -293,7 +195,12 @@ class WindowModel:
         """Selected changes: catalogued, accessible, on the branches, active in the window, capped."""
         kept = S.filter_branches(self.catalogued_changes, self.branches)
         kept = S.drop_projects(kept, G.excluded_projects(self.model.inaccessible))
-        return self.model._kept(S.latest_changes(S.filter_active(kept, self.w), self.max_changes), "selected")
+        return self.model.stored(S.latest_changes(S.filter_active(kept, self.w), self.max_changes))
+
+    @cached_property
+    def counted(self) -> DataFrame:
+        """Selected changes with the commits of those on GitHub counted."""
+        return self.model.stored(self.model.with_commits(self.selected))
 
     @cached_property
     def ci(self) -> DataFrame:
@@ -301,7 +208,7 @@ class WindowModel:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return M.activity_frame(self.selected, self.model.retriggers, self.w)
+        return M.activity_frame(self.counted, self.model.retriggers, self.w)
 
     @cached_property
     def ci_frame(self) -> DataFrame:
@@ -309,7 +216,7 @@ class WindowModel:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return self.model._kept(M.project_facts(self.activity, self.ci_frame), "facts")
+        return self.model.stored(M.project_facts(self.activity, self.ci_frame))
 
     @cached_property
     def reportable_pairs(self) -> DataFrame:
@@ -317,7 +224,7 @@ class WindowModel:
 
     @cached_property
     def reportable(self) -> DataFrame:
-        return self.model._kept(G.reportable_projects(self.model.groups, self.reportable_pairs), "reportable")
+        return self.model.stored(G.reportable_projects(self.model.groups, self.reportable_pairs))
 
     @cached_property
     def series(self) -> DataFrame:
@@ -329,7 +236,7 @@ class WindowModel:
 
     @cached_property
     def rates(self) -> DataFrame:
-        return R.series_rates(self.filled)
+        return self.model.stored(R.series_rates(self.filled))
 
     @cached_property
     def project_summary(self) -> DataFrame:

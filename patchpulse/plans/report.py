@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +14,13 @@ from pyspark.sql import functions as F
 from patchpulse.functions.times import DEFAULT_AS_OF, DEFAULT_RANGES, ReportWindow
 from patchpulse.operators import extract as X
 from patchpulse.operators import groups as G
-from patchpulse.operators import series as R
+from patchpulse.operators import series as RS
 from patchpulse.operators import summaries as U
 from patchpulse.plans.model import ReviewModel, WindowModel
 from patchpulse.sources import sinks
 
 GROUP = ["group_kind", "group_name"]
+T, R = TypeVar("T"), TypeVar("R")
 
 
 def with_range(df: DataFrame, w: ReportWindow) -> DataFrame:
@@ -33,16 +37,16 @@ def report_tables(wm: WindowModel) -> dict[str, DataFrame]:
         "project_summary": wm.project_summary,
         "group_summary": wm.group_summary,
         "numbered_summary": G.numbered_summary(wm.reportable),
-        "merge_means": U.merge_means(wm.selected, m.retriggers, wm.reportable, wm.w),
+        "merge_means": U.merge_means(wm.counted, m.retriggers, wm.reportable, wm.w),
         "change_counts": U.change_counts(wm.selected),
         "inaccessible_projects": m.inaccessible,
         "conflicting_projects": G.conflicting_projects(wm.reportable),
         "group_index": wm.group_index,
-        "throughput_trend": R.throughput_trend(wm.rates),
-        "ci_status_trend": R.ci_status_trend(wm.rates),
-        "ci_capacity_trend": R.ci_capacity_trend(wm.rates, wm.w),
-        "ci_job_time_trend": R.ci_job_time_trend(wm.rates),
-        "malformed_ci_jobs": X.malformed_ci_jobs(m.runs),
+        "throughput_trend": RS.throughput_trend(wm.rates),
+        "ci_status_trend": RS.ci_status_trend(wm.rates),
+        "ci_capacity_trend": RS.ci_capacity_trend(wm.rates, wm.w),
+        "ci_job_time_trend": RS.ci_job_time_trend(wm.rates),
+        "malformed_ci_jobs": X.malformed_ci_jobs(m.events),
     }
 
 
@@ -74,17 +78,55 @@ def write_reports(wm: WindowModel, out_dir: str, fmt: str = "parquet") -> DataFr
     report, and team groups whose slug collides with another group's are neither written nor
     listed; the group index keeps them, flagged.
     """
-    groups = wm.model._kept(written_groups(wm), "groups")
+    groups = wm.model.stored(written_groups(wm))
     tables = report_tables(wm)
-    for name in GROUP_TABLES:
-        out = _per_group(tables[name], wm, groups).withColumn("range_hours", F.lit(int(wm.w.range_hours)))
-        sinks.write_range(out, f"{out_dir}/{name}", wm.w.label, by_slug=True, fmt=fmt)
-    for name in RANGE_TABLES:
-        out = tables[name].withColumn("range_hours", F.lit(int(wm.w.range_hours)))
-        sinks.write_range(out, f"{out_dir}/{name}", wm.w.label, by_slug=False, fmt=fmt)
+
+    def write(name: str) -> None:
+        by_slug = name in GROUP_TABLES
+        table = _per_group(tables[name], wm, groups) if by_slug else tables[name]
+        sinks.write_range(table.withColumn("range_hours", F.lit(int(wm.w.range_hours))), f"{out_dir}/{name}", wm.w.label, by_slug, fmt)
+
+    at_once(write, GROUP_TABLES + RANGE_TABLES)
     return manifest(wm, groups)
 
 
+def at_once(job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
+    """Run a job for each input from threads of its own.
+
+    Report tables are small, so one after the other they would mostly wait for
+    the scheduler.
+    """
+    with ThreadPoolExecutor(8) as pool:
+        return list(pool.map(job, inputs))
+
+
+EMPTY_GROUP = "No projects in this group"
+
+
+def write_pages(wm: WindowModel, out_dir: str) -> DataFrame:
+    """Write the report so that every group has a page, and return the list of pages.
+
+    The page of a group without projects is the table ``message``.  Each table
+    is replaced for the whole range, so a group that has become empty keeps
+    nothing but its message, and one that is no longer empty loses it.  Team
+    groups whose slug collides with another's are refused; the group index
+    flags them.
+    """
+    series = write_reports(wm, out_dir).select(*GROUP, "series_rows")
+    pages = sinks.writable_groups(wm.group_index).join(series, GROUP, "left").select(
+        F.lit(wm.w.label).alias("range_label"),
+        *GROUP,
+        "slug",
+        "is_empty",
+        F.coalesce("series_rows", F.lit(0)).cast("bigint").alias("series_rows"),
+        F.when(F.col("is_empty"), F.lit(EMPTY_GROUP)).alias("message"),
+    )
+    pages = wm.model.stored(pages)
+    messages = pages.where("is_empty").select(*GROUP, "slug", "message")
+    sinks.write_range(messages, f"{out_dir}/message", wm.w.label, by_slug=True)
+    return pages
+
+
 def written_groups(wm: WindowModel) -> DataFrame:
     """The groups that get report tables: All, the systems, and teams with a summary and a slug of their own."""
     groups = sinks.writable_groups(wm.group_index)
@@ -135,7 +177,7 @@ def window_report(
 
 def check_strict(wm: WindowModel) -> None:
     """Raise when a job line is malformed or a project is reportable in both systems."""
-    bad = X.malformed_ci_jobs(wm.model.runs).limit(1).collect()
+    bad = X.malformed_ci_jobs(wm.model.events).limit(1).collect()
     if bad:
         raise ValueError(f"malformed CI job line: {bad[0].asDict()}")
     both = G.conflicting_projects(wm.reportable).limit(1).collect()
@@ -179,17 +221,17 @@ def multi_range_report(
 
     Each range keeps its own window predicates and booking instants, so a
     7-day series is computed, not sliced from the 90-day one.  The ranges share
-    the model's snapshot and comment tables, and Spark reuses their exchanges
-    across the union, so the pages are parsed once.  With ``out_dir`` each
-    range's report tables are written there under its label.
+    the model's snapshots and comment events, which are written first, and then
+    run side by side.  With ``out_dir`` each range's report tables are written
+    there under its label.
     """
-    parts = []
-    for hours in ranges:
-        wm = model.window(ReportWindow(as_of, int(hours)), **kw)
+    windows = [model.window(ReportWindow(as_of, int(hours)), **kw) for hours in ranges]
+    # Made here, so that no two ranges make them at the same time.
+    _ = model.events, model.changes, model.retriggers, model.groups, model.inaccessible, model.github_commit_elements, model.catalog_pairs
+
+    def series(wm: WindowModel) -> DataFrame:
         if out_dir is not None:
             write_reports(wm, out_dir)
-        parts.append(with_range(wm.rates, wm.w))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return with_range(wm.rates, wm.w)
+
+    return reduce(DataFrame.unionByName, at_once(series, windows))

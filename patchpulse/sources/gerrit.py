@@ -51,20 +51,24 @@ def gerrit_revisions(change_pages: DataFrame, base_url: str = DEFAULT_GERRIT_URL
     )
 
 
-def full_message(m: Column, i: Column) -> Column:
-    """A comment element with its place, parsed time and unchanged text."""
-    return F.struct(
-        m["id"].alias("message_id"),
-        m["_revision_number"].alias("revision_number"),
-        i.alias("position"),
-        gerrit_ts(m["date"]).alias("message_ts"),
-        m["message"].alias("text"),
-    )
+def patch_sets() -> Column:
+    """The patch sets in the column ``revisions``, with number and creation time."""
+    return F.transform(F.map_values("revisions"), lambda r: F.struct(r["_number"].alias("revision_number"), gerrit_ts(r["created"]).alias("created_ts")))
+
+
+def placed_comments(messages: Column, text: bool = True) -> Column:
+    """The comments of a change with their place and parsed time, and with their unchanged text if wanted."""
+
+    def one(m: Column, i: Column) -> Column:
+        fields = [m["id"].alias("message_id"), m["_revision_number"].alias("revision_number"), i.alias("position"), gerrit_ts(m["date"]).alias("message_ts")]
+        return F.struct(*fields, *([m["message"].alias("text")] if text else []))
+
+    return F.transform(messages, one)
 
 
-def gerrit_messages(change_pages: DataFrame) -> DataFrame:
-    """The comments of every current snapshot in arrival order, text byte for byte."""
-    snaps = gerrit_snapshots(change_pages, messages=full_message)
+def gerrit_messages(change_pages: DataFrame, text: bool = True) -> DataFrame:
+    """The comments of every current snapshot in arrival order, text byte for byte (or none)."""
+    snaps = gerrit_snapshots(change_pages, messages=lambda m: placed_comments(m, text))
     return snaps.select("change_key", F.explode("messages").alias("m")).select("change_key", "m.*")
 
 

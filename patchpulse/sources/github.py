@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchpulse.functions.times import github_ts
-from patchpulse.operators.extract import comment_signals, run_signals
+from patchpulse.operators.extract import comment_events
 from patchpulse.sources import schemas
 from patchpulse.sources.snapshots import children_of_current, github_snapshots, page_children
 
@@ -30,39 +32,29 @@ def github_pull_requests(pull_pages: DataFrame) -> DataFrame:
     return github_snapshots(pull_pages).select(*PULL_COLUMNS, "commits_url", "comments_url")
 
 
-def comment_elements(comment_pages: DataFrame, reduced: bool = False, keep_text: bool = True) -> DataFrame:
-    """Comment elements of readable comment pages: (fetch_id, pr_id, page, position, comment_id, ...).
+def comment_elements(comment_pages: DataFrame, text: bool = True) -> DataFrame:
+    """Comment elements of readable comment pages: (fetch_id, pr_id, page, position, comment_id, message_ts), with text if wanted."""
+    rows = page_children(comment_pages, schemas.GITHUB_COMMENT_PAGE, item="cm")
+    columns = [F.col("cm.id").alias("comment_id"), github_ts(F.col("cm.created_at")).alias("message_ts")]
+    columns += [F.col("cm.body").alias("text")] if text else []
+    return rows.select("fetch_id", "pr_id", "page", "position", *columns).where(F.col("comment_id").isNotNull())
+
+
+def telling_comments(comment_pages: DataFrame, read: Callable[[Column, str], Column] = comment_events) -> DataFrame:
+    """Comment elements that report something, as typed values in place of their text.
 
-    With ``reduced`` the text is replaced by ``sig``, the comment's signals
-    (see ``comment_signals``), before the comments meet their pull requests in
-    a shuffle, so long texts never travel.
+    ``read`` maps an array of comments to what they report.  It runs where the
+    page is parsed, so texts never meet their pull requests in a shuffle.
     """
     rows = page_children(comment_pages, schemas.GITHUB_COMMENT_PAGE, item="cm")
-    base = rows.select(
-        "fetch_id",
-        "pr_id",
-        "page",
-        "position",
-        F.col("cm.id").alias("comment_id"),
-        github_ts(F.col("cm.created_at")).alias("message_ts"),
-        F.col("cm.body").alias("text"),
-    ).where(F.col("comment_id").isNotNull())
-    if reduced:
-        first = base.select("*", comment_signals(F.col("text"), "github").alias("sig1")).drop("text")
-        return first.select("*", run_signals(F.col("sig1")).alias("sig")).drop("sig1")
-    if not keep_text:
-        return base.drop("text")
-    return base
-
-
-def current_comments(pulls: DataFrame, comment_pages: DataFrame, reduced: bool = False) -> DataFrame:
-    """Distinct comments of each current pull request, from every readable page of its winning fetch."""
-    return children_of_current(comment_elements(comment_pages, reduced), pulls, "comment_id")
-
-
-def github_comments(pull_pages: DataFrame, comment_pages: DataFrame) -> DataFrame:
-    """The comments of every current pull request, numbered by page then index."""
-    comments = current_comments(github_snapshots(pull_pages), comment_pages)
+    comment = F.struct(F.col("cm.id").alias("id"), F.col("cm.created_at").alias("date"), F.col("cm.body").alias("message"))
+    found = rows.select("fetch_id", "pr_id", "page", "position", "fetched_ts", F.inline(read(F.array(comment), "github")))
+    return found.withColumnRenamed("message_id", "comment_id").where(F.col("comment_id").isNotNull())
+
+
+def github_comments(pull_pages: DataFrame, comment_pages: DataFrame, text: bool = True) -> DataFrame:
+    """The comments of every current pull request, numbered by page then index, with their text if wanted."""
+    comments = children_of_current(comment_elements(comment_pages, text), github_snapshots(pull_pages), "comment_id")
     # A pull request's comments are ranked within that pull request only.
     order = Window.partitionBy("change_key").orderBy(F.col("place"), F.col("comment_id"))
     return comments.select(
@@ -70,7 +62,7 @@ def github_comments(pull_pages: DataFrame, comment_pages: DataFrame) -> DataFram
         "comment_id",
         (F.row_number().over(order) - 1).cast("int").alias("position"),
         "message_ts",
-        "text",
+        *(["text"] if text else []),
     )
 
 
@@ -81,6 +73,7 @@ def commit_elements(commit_pages: DataFrame) -> DataFrame:
         "pr_id",
         "page",
         "position",
+        "fetched_ts",
         F.col("cm.sha").alias("sha"),
         github_ts(F.col("cm.commit.author.date")).alias("author_ts"),
     ).where(F.col("sha").isNotNull())
@@ -114,20 +107,12 @@ def child_counts(
     keyed = pulls.select("change_key", "pr_id", "fetch_id").join(commits, ["fetch_id", "pr_id"], "left")
     columns = ["change_key", F.coalesce("revision_count", F.lit(0)).cast("bigint").alias("revision_count")]
     if comments:
-        ids = comment_elements(comment_pages, keep_text=False)
+        ids = comment_elements(comment_pages, text=False)
         keyed = keyed.join(counted(ids, "comment_id", "comment_count"), ["fetch_id", "pr_id"], "left")
         columns.append(F.coalesce("comment_count", F.lit(0)).cast("bigint").alias("comment_count"))
     return keyed.select(*columns)
 
 
-def commit_counts(pulls: DataFrame, commits: DataFrame) -> DataFrame:
-    """Distinct commits of each current pull request's winning fetch, from commit elements."""
-    counted = commits.groupBy("fetch_id", "pr_id").agg(F.count_distinct("sha").alias("revision_count"))
-    return pulls.select("change_key", "pr_id", "fetch_id").join(counted, ["fetch_id", "pr_id"], "left").select(
-        "change_key", F.coalesce("revision_count", F.lit(0)).cast("bigint").alias("revision_count")
-    )
-
-
 def ingest_github_pages(pull_pages: DataFrame, comment_pages: DataFrame, commit_pages: DataFrame) -> DataFrame:
     """Current pull requests with distinct commit and comment counts and the winning fetch."""
     pulls = github_snapshots(pull_pages)

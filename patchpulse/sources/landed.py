@@ -33,7 +33,7 @@ class LandedTables:
     was updated since then was also fetched since then, with its comments, so a
     report on a trailing window needs no older pages.
 
-    The session setting ``patchpulse.parse.tasks`` deals page rows to that many
+    The session setting ``spark.patchpulse.parse.tasks`` deals page rows to that many
     tasks before they are parsed.  It is for small tables stored in few row
     groups; unset, nothing is shuffled.
     """
@@ -60,7 +60,7 @@ class LandedTables:
     def _read(self, name: str) -> DataFrame:
         rows = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
         if name in PAGE_TABLES:
-            if tasks := self.spark.conf.get("patchpulse.parse.tasks", None):
+            if tasks := self.spark.conf.get("spark.patchpulse.parse.tasks", None):
                 rows = rows.repartition(int(tasks))
             if self.since is not None:
                 rows = rows.where(F.col("fetched_ts") >= F.lit(self.since))

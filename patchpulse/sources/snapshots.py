@@ -48,13 +48,13 @@ def _count(collection: Column) -> Column:
     return F.when(collection.isNull(), F.lit(0)).otherwise(F.size(collection)).cast("bigint")
 
 
-def _gerrit_order() -> Column:
+def gerrit_order() -> Column:
     return F.struct(
         F.col("run_ts"), F.col("fetch_id"), -F.col("page"), -F.col("attempt"), -F.col("position")
     )
 
 
-def _github_order() -> Column:
+def github_order() -> Column:
     return F.struct(F.col("run_ts"), F.col("fetch_id"), F.col("page"), F.col("attempt"), F.col("position"))
 
 
@@ -89,30 +89,24 @@ def gerrit_snapshots(
     change_pages: DataFrame,
     *,
     base_url: str = DEFAULT_GERRIT_URL,
-    messages: Callable[[Column, Column], Column] | None = None,
-    messages_then: Callable[[Column], Column] | None = None,
+    messages: Callable[[Column], Column] | None = None,
     revisions: bool = False,
 ) -> DataFrame:
     """One row per Gerrit change key holding its current snapshot.
 
-    ``messages(m, i)`` maps each comment element and its 0-based index to the
-    struct kept in the ``messages`` column; it runs before the shuffle.
-    ``messages_then`` maps those structs once more, so a second step can reuse
-    the first step's results instead of evaluating them again.  With
-    ``revisions`` the revision map is kept as ``revisions``.  Without either,
-    only the header is parsed, which skips all comment text.
+    ``messages`` maps the array of comments to what is kept of it as
+    ``messages``; it runs before the shuffle.  With ``revisions`` the revision
+    map is kept as ``revisions``.  Without either, only the header is parsed,
+    which skips all comment text.
     """
     light = messages is None and not revisions
     copies = gerrit_copies(change_pages, schemas.GERRIT_HEADER_PAGE if light else schemas.GERRIT_PAGE)
     payload = gerrit_header(base_url)
     if messages is not None:
-        reduced = F.transform(F.col("c.messages"), messages)
-        if messages_then is not None:
-            reduced = F.transform(reduced, messages_then)
-        payload.append(reduced.alias("messages"))
+        payload.append(messages(F.col("c.messages")).alias("messages"))
     if revisions:
         payload.append(F.col("c.revisions").alias("revisions"))
-    return _pick(copies, F.col("c.id"), _gerrit_order(), payload)
+    return _pick(copies, F.col("c.id"), gerrit_order(), payload)
 
 
 def github_header() -> list[Column]:
@@ -136,7 +130,7 @@ def github_header() -> list[Column]:
 def github_snapshots(pull_pages: DataFrame) -> DataFrame:
     """One row per pull request id holding its current snapshot, ``change_key`` is the id as text."""
     copies = github_pull_copies(pull_pages)
-    return _pick(copies, F.col("c.id").cast("string"), _github_order(), github_header())
+    return _pick(copies, F.col("c.id").cast("string"), github_order(), github_header())
 
 
 def dedupe_changes(change_pages: DataFrame, pull_pages: DataFrame) -> DataFrame:
@@ -149,8 +143,8 @@ def dedupe_changes(change_pages: DataFrame, pull_pages: DataFrame) -> DataFrame:
             F.max_by(where, order).alias("w"), F.count_distinct(copy_id).alias("copies")
         ).select(F.lit(system).alias("system"), "change_key", "w.*", "copies")
 
-    gerrit = winners(gerrit_copies(change_pages, schemas.GERRIT_HEADER_PAGE), "gerrit", F.col("c.id"), _gerrit_order())
-    github = winners(github_pull_copies(pull_pages), "github", F.col("c.id").cast("string"), _github_order())
+    gerrit = winners(gerrit_copies(change_pages, schemas.GERRIT_HEADER_PAGE), "gerrit", F.col("c.id"), gerrit_order())
+    github = winners(github_pull_copies(pull_pages), "github", F.col("c.id").cast("string"), github_order())
     return gerrit.unionByName(github)
 
 
@@ -171,7 +165,7 @@ def children_of_current(children: DataFrame, current: DataFrame, id_col: str) ->
     """
     winners = current.select("change_key", F.col("pr_id"), F.col("fetch_id"))
     joined = children.join(winners, ["fetch_id", "pr_id"], "inner")
-    fields = [c for c in children.columns if c not in ("fetch_id", "pr_id", "page", "position", "attempt")]
+    fields = [c for c in children.columns if c not in ("fetch_id", "pr_id", "page", "position", "attempt", "fetched_ts")]
     first = F.min_by(F.struct(*[F.col(c) for c in fields]), F.struct("page", "position"))
     return joined.groupBy("fetch_id", "pr_id", "change_key", F.col(id_col).alias("_id")).agg(
         first.alias("w"), F.min(F.struct("page", "position")).alias("place")

@@ -13,8 +13,17 @@ GITHUB = "github"
 
 
 def comments(spark, system, texts):
-    rows = [(system, "c1", str(i), None, t) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows, "system string, change_key string, message_id string, message_ts timestamp, text string")
+    """The texts as the comments of one change."""
+    rows = [(system, "c1", [(str(i), None, t) for i, t in enumerate(texts)])]
+    return spark.createDataFrame(rows, "system string, change_key string, comments array<struct<id:string,date:string,message:string>>")
+
+
+def runs(spark, system, text):
+    return comments(spark, system, [text]).select(F.inline(X.comment_runs(F.col("comments"), system)))
+
+
+def events(spark, system, text):
+    return comments(spark, system, [text]).select("system", "change_key", F.inline(X.comment_events(F.col("comments"), system)))
 
 
 def one(df):
@@ -34,7 +43,7 @@ def one(df):
     ],
 )
 def test_gerrit_runs(spark, text, expected):
-    run = one(X.ci_runs(comments(spark, GERRIT, [text]), GERRIT))
+    run = one(runs(spark, GERRIT, text))
     if expected is None:
         assert run is None
     else:
@@ -42,7 +51,7 @@ def test_gerrit_runs(spark, text, expected):
 
 
 def test_only_whitespace_after_status_keeps_last_character(spark):
-    run = one(X.ci_runs(comments(spark, GERRIT, ["Patch Set 4: Verified+1\n\nBuild ok\n\n\t"]), GERRIT))
+    run = one(runs(spark, GERRIT, "Patch Set 4: Verified+1\n\nBuild ok\n\n\t"))
     assert run["jobs_text"] == "\t"
 
 
@@ -56,7 +65,7 @@ def test_only_whitespace_after_status_keeps_last_character(spark):
     ],
 )
 def test_github_runs(spark, text, is_run):
-    assert (one(X.ci_runs(comments(spark, GITHUB, [text]), GITHUB)) is not None) == is_run
+    assert (one(runs(spark, GITHUB, text)) is not None) == is_run
 
 
 @pytest.mark.parametrize(
@@ -70,7 +79,7 @@ def test_outcomes(spark, status, outcome):
 
 
 def jobs(spark, text, system=GITHUB):
-    return X.all_job_lines(X.ci_runs(comments(spark, system, [text]), system))
+    return X.all_job_lines(events(spark, system, text))
 
 
 def test_job_layouts_and_durations(spark):
@@ -93,15 +102,14 @@ def test_job_layouts_and_durations(spark):
         (5, "log_url", "lint", 4, False, " flaky"),
         (6, "log_url", "lint", 4, False, "\r"),
     ]
-    well_formed = X.ci_jobs(X.ci_runs(comments(spark, GITHUB, [text]), GITHUB)).count()
+    well_formed = X.ci_jobs(events(spark, GITHUB, text)).count()
     assert well_formed == 4
 
 
 def test_well_formed_seconds_match_job_table(spark):
     text = "Build succeeded\n\n- http://logs.test/7/lint : SUCCESS in 1m 05s\n- https://ci.test/job/unit/41/ : FAILURE in 9s\n- http://logs.test/7/x : OK in 1s junk"
-    df = spark.createDataFrame([(text,)], "t string")
-    secs = df.select(T.well_formed_job_seconds(F.regexp_extract("t", T.GITHUB_RUN, 2))).first()[0]
-    assert sorted(secs) == [9, 65]
+    totals = events(spark, GITHUB, text).select(*X.job_totals()).first()
+    assert tuple(totals) == (74, 65, 2)
 
 
 @pytest.mark.parametrize(
@@ -116,7 +124,7 @@ def test_well_formed_seconds_match_job_table(spark):
     ],
 )
 def test_promotions(spark, text, outcome):
-    got = one(X.promotion_events(comments(spark, GERRIT, [text])))
+    got = one(X.promotion_events(events(spark, GERRIT, text)))
     assert (got["outcome"] if got else None) == outcome
 
 
@@ -126,5 +134,5 @@ def test_promotions(spark, text, outcome):
      ("To recheck, leave a comment", "recheck"), ("ReVeRiFy", "reverify")],
 )
 def test_retriggers(spark, text, kind):
-    got = one(X.retrigger_comments(comments(spark, GERRIT, [text])))
+    got = one(X.retrigger_comments(events(spark, GERRIT, text)))
     assert (got["kind"] if got else None) == kind

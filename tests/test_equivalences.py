@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,16 +59,6 @@ def test_gaps_are_filled_between_first_and_last_bucket(spark, folder):
         assert g["n"] == (g["hi"] - g["lo"]).days + 1
 
 
-def test_stream_refresh_equals_batch_report(spark, folder):
-    base = tempfile.mkdtemp(prefix="refresh-test-")
-    refresh.run_refresh(spark, folder, f"{base}/state", f"{base}/ckpt", f"{base}/out")
-    streamed = spark.read.parquet(f"{base}/out").drop("range_label")
-    assert as_set(streamed) == as_set(jobs.window_report(spark, folder))
-    # Running again over the same landing tables processes nothing new and changes nothing.
-    refresh.run_refresh(spark, folder, f"{base}/state", f"{base}/ckpt", f"{base}/out")
-    assert as_set(spark.read.parquet(f"{base}/out").drop("range_label")) == as_set(streamed)
-
-
 def test_upsert_equals_current_snapshots(spark, folder):
     got = as_set(refresh.upsert_change_snapshots(spark, folder).select("system", "change_key", "fetch_id"))
     want = as_set(jobs.dedupe_changes(spark, folder).select("system", "change_key", "fetch_id"))

@@ -181,7 +181,7 @@ def test_daily_series(wm):
 
 
 def test_merge_means_count_each_change(wm):
-    got = {r["project"]: r for r in U.merge_means(wm.selected, wm.model.retriggers, wm.reportable, wm.w).collect()}
+    got = {r["project"]: r for r in U.merge_means(wm.counted, wm.model.retriggers, wm.reportable, wm.w).collect()}
     assert got["p/a"]["merged_changes"] == 1
     assert got["p/a"]["mean_revisions"] == 2.0
     assert got["g/r"]["mean_lifespan_hours"] == pytest.approx(74.0)
@@ -203,7 +203,7 @@ def test_group_index_order(wm):
 
 
 def test_malformed_job_is_reported_and_not_counted(wm):
-    bad = X.malformed_ci_jobs(wm.model.runs)
+    bad = X.malformed_ci_jobs(wm.model.events)
     assert rows(bad, "layout", "name", "trailing") == [("jenkins", "unit", " flaky")]
 
 

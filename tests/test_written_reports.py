@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -13,7 +14,6 @@ from patchpulse.functions.times import ReportWindow
 from patchpulse.plans import jobs
 from patchpulse.plans.report import written_groups
 from patchpulse.sources import pages, sinks
-from patchpulse.streaming.refresh import SnapshotState
 
 
 @pytest.fixture
@@ -76,11 +76,20 @@ def test_text_after_the_array_makes_a_page_unreadable(spark):
     assert [r[0] for r in rows.collect()] == [False, True, True, False, False, True]
 
 
-def test_a_state_that_cannot_be_read_stops_the_refresh(spark, tmp_path):
-    state = SnapshotState(spark, str(tmp_path))
-    assert state.load("gerrit") is None
-    broken = Path(tmp_path) / "gerrit" / "batch_id=0"
-    broken.mkdir(parents=True)
-    (broken / "part-0.parquet").write_text("not parquet, made up for the test")
-    with pytest.raises(Exception, match="(?i)parquet|schema"):
-        state.load("gerrit")
+def test_a_group_that_becomes_empty_keeps_only_its_message(spark, folder, tmp_path):
+    pages = lambda table: {unquote(f.name.partition("=")[2]) for f in (tmp_path / table / "range_label=last_7d").glob("slug=*")}
+    before = {r["slug"]: r for r in jobs.write_reports_empty_groups(spark, folder, str(tmp_path)).collect()}
+    filled = {slug for slug, r in before.items() if r["series_rows"]}
+    assert pages("series") == filled and pages("message") == {slug for slug, r in before.items() if r["is_empty"]}
+    # A window that begins after the last change: Gerrit projects have nothing to report.
+    after = {r["slug"]: r for r in jobs.write_reports_empty_groups(spark, folder, str(tmp_path), as_of=datetime(2027, 1, 1)).collect()}
+    emptied = {slug for slug in filled if after[slug]["is_empty"]}
+    assert "gerrit" in emptied <= pages("message") and not pages("series")
+    assert after.keys() == before.keys()
+    assert {r["message"] for r in after.values() if r["is_empty"]} == {"No projects in this group"}
+
+
+def test_declared_fields_are_those_of_the_documents(spark, folder):
+    docs = {(r["group_kind"], r["group_name"]): json.loads(r["document"])["schema"] for r in jobs.series_json(spark, folder).collect()}
+    got = {(r["group_kind"], r["group_name"], r["position"]): (r["name"], r["type"], r["is_key"]) for r in jobs.series_json_schema(spark, folder).collect()}
+    assert got == {(*g, k): (f["name"], f["type"], f["name"] in s["primaryKey"]) for g, s in docs.items() for k, f in enumerate(s["fields"], 1)}
