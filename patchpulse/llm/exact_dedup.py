@@ -100,10 +100,11 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     scratch = ScratchTables(spark, "exact-dedup")
     found = scratch.save(deduplicate(docs, new_index(spark, scratch), scratch).select("doc_id", "digest", "kept"))
     gone = scratch.save(found.filter("not kept").select(F.col("doc_id").alias("gone_id"), F.col("digest").alias("gone_digest")).distinct())
-    digest = text_digest(docs["text"])
-    left = docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]) & (digest == gone["gone_digest"]), "left_anti")
     # Rows that agree in id and text are all kept so far.
     repeated = scratch.save(found.filter("kept").groupBy("digest").count().filter("count > 1").select(F.col("digest").alias("repeated")))
+    scratch.keep(gone, repeated)
+    digest = text_digest(docs["text"])
+    left = docs.join(gone.hint("merge"), docs["doc_id"].eqNullSafe(gone["gone_id"]) & (digest == gone["gone_digest"]), "left_anti")
     if repeated.isEmpty():
         return left
     single = left.join(repeated, digest == repeated["repeated"], "left_anti")

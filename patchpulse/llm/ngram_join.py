@@ -205,4 +205,5 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     scratch = ScratchTables(spark, "ngram-join")
     groups = similar_groups(docs, scratch, width=5, percent=80)
     gone = scratch.save(groups.filter("component_id <> doc_id").select(F.col("doc_id").alias("gone_id")).distinct())
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    scratch.keep(gone)
+    return docs.join(gone.hint("merge"), docs["doc_id"] == gone["gone_id"], "left_anti")

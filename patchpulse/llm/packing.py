@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 #: How the vocabulary splits texts before merging; part of its public definition.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: White space that is too long for the pattern, which goes back over it step by step.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
 PIECES = (
     "doc_id long, start long, length long, loss_tokens long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
@@ -51,6 +54,20 @@ def encoder(vocabulary: str):
     return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(encoding, text: str) -> list[int]:
+    """The ids of a text.
+
+    The pattern takes white space as one part, without its last character if
+    more text follows.  Very long white space is cut out in the same way.
+    """
+    ids, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        ids += encoding.encode(text[at : space.start()], allowed_special="all") + encoding._encode_single_piece(text[space.start() : end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 @dataclass
 class _Piece:
     doc_id: int | None
@@ -146,7 +163,7 @@ def pack(examples: DataFrame, vocabulary: str, limits: Limits = Limits(), pool:
 
         for batch in batches:
             for doc_id, prompt, text in zip(*batch.columns, strict=True):
-                parts = [encoding.encode(x.as_py() or "", allowed_special="all") for x in (prompt, text)]
+                parts = [token_ids(encoding, x.as_py() or "") for x in (prompt, text)]
                 packer.add(_Piece(doc_id.as_py(), np.array([*parts[0], *parts[1], 0], "<u4"), len(parts[0])))
                 if len(packer.rows) > 2000:
                     yield finished()

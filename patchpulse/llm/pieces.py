@@ -1,13 +1,17 @@
 """Encoding of texts into the pieces of a SentencePiece model, and decoding.
 
 A text is marked: a ``▁`` is put before it and in place of each space.  No
-piece has a mark after another character, so the best segmentation of a text is
-that of its marked words, one by one.  The distinct words of a batch are sorted,
-which is a depth-first walk through their trie.  The forward scores of the
-prefix that a word shares with the one before are used again.
-
-The segmentation has the largest sum of piece scores; of equal ones, the one
-whose last piece is longer wins.  A character that no piece covers becomes its UTF-8 bytes.
+piece has a mark after another character, so the text can be encoded word by
+word.  The distinct words of a batch are sorted, which is a depth-first walk
+through their trie, and what is known of the prefix that a word shares with the
+one before is used again.
+
+The model merges pieces by their scores, best first, so its encoding is not the
+one with the largest sum of scores.  But a beginning of a text is encoded alike
+wherever it stands, up to its last piece.  And a piece can follow another one
+only if the two together are encoded as just these two.  So the last piece of
+every prefix is found from those of shorter prefixes.  A character that no piece
+covers becomes its UTF-8 bytes.
 """
 
 from __future__ import annotations
@@ -36,31 +40,53 @@ class PieceVocabulary:
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.scores = {model.id_to_piece(i): (model.get_score(i), i) for i in plain}
-        self.longest = max(map(len, self.scores))
-        self.unknown = min(score for score, _ in self.scores.values()) - 10
+        self.endings = {piece[k:] for piece in self.scores for k in range(len(piece))}
+        self._pairs: dict[tuple[str, str], bool] = {}
         self.texts = {i: piece.replace(MARK, " ").encode() for piece, (_, i) in self.scores.items()}
         self.texts |= {i: bytes([b]) for b, i in self.bytes.items()}
 
+    def merged(self, text: str) -> list[str]:
+        """A short text as the model merges it: the pair with the best score first, and of equal ones the first."""
+        parts = list(text)
+        while len(parts) > 1:
+            joined = [self.scores.get(a + b, (-np.inf,))[0] for a, b in zip(parts, parts[1:])]
+            best = max(joined)
+            if best == -np.inf:
+                break
+            k = joined.index(best)
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+        return parts
+
+    def _follows(self, pair: tuple[str, str]) -> bool:
+        """Whether two neighbouring pieces stay apart."""
+        if len(self._pairs) > 2_000_000:
+            self._pairs.clear()
+        return self._pairs.setdefault(pair, self.merged(pair[0] + pair[1]) == [p for p in pair if p])
+
     def encode_words(self, words: set[str]) -> dict[str, list[int]]:
         """The pieces of each word."""
         found, previous = {}, ""
-        best, back = [0.0], [0]  # by end: the best score of a prefix, and where its last piece starts
+        last = [""]  # by end: the last piece of a prefix
+        scores, endings, pairs, follows = self.scores, self.endings, self._pairs, self._follows
         for word in sorted(words):
             shared = len(commonprefix((previous, word)))
-            del best[shared + 1 :], back[shared + 1 :]
+            del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                top, start = best[end - 1] + self.unknown, end - 1
-                for begin in range(max(0, end - self.longest), end):
-                    piece = self.scores.get(word[begin:end])
-                    if piece and best[begin] + piece[0] > top:
-                        top, start = best[begin] + piece[0], begin
-                best.append(top)
-                back.append(start)
+                piece, begin = word[end - 1], end - 1
+                while begin >= 0 and (ending := word[begin:end]) in endings:
+                    if ending in scores:
+                        # At the beginning the piece before is empty, and the piece must be what its text is merged to.
+                        pair = (last[begin], ending)
+                        if pairs[pair] if pair in pairs else follows(pair):
+                            piece = ending
+                            break
+                    begin -= 1
+                last.append(piece)
             ids, end = [], len(word)
             while end:
-                piece = word[back[end] : end]
-                ids += [self.scores[piece][1]] if piece in self.scores else [self.bytes[b] for b in reversed(piece.encode())]
-                end = back[end]
+                piece = last[end]
+                ids += [scores[piece][1]] if piece in scores else [self.bytes[b] for b in reversed(piece.encode())]
+                end -= len(piece)
             found[word], previous = ids[::-1], word
         return found
 

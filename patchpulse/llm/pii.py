@@ -1,7 +1,8 @@
 """Surrogates for personal data: every entity is replaced by an invented one of the same kind.
 
-Found are e-mail addresses, IPv4 addresses, phone numbers, card numbers, access
-keys and other long hexadecimal secrets, and names after a title of address.
+Found are e-mail addresses, IPv4 addresses, phone, card, bank account and social
+security numbers, access keys and other long hexadecimal secrets, and names after
+a title.  Such a name is also replaced where it stands alone in the same text.
 A surrogate is derived from the entity and a secret key:
 
 * an entity gets the same surrogate everywhere, also when it is written with
@@ -19,6 +20,7 @@ The whole plan is made of SQL functions.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,17 +31,24 @@ from patchpulse.sources.scratch import ScratchTables
 #: Titles of address that announce a name.
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|г-н|Господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа|Госпожа"
+OTHER_TITLES = "Dr|Prof"
 
 _NAME = r"\p{Lu}[\p{L}'-]{1,40}"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,256}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
-    "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?!\w)",
+    "card": r"(?<!\w)(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{3,4}|3\d{3}[ -]?\d{6}[ -]?\d{5})(?!\w)",
+    "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "security": r"(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)",
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{8,15}(?!\w)",
     "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|[0-9a-f]{16,}+)(?!\w)",
-    "name": rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {_NAME}(?: {_NAME})?",
+    "name": rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.? {_NAME}(?: {_NAME})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: An entity, or a single word that may be part of a name found elsewhere in the text.
+ANY_OR_NAME = rf"{ANY}|(?<!\p{{L}}){_NAME}"
+#: So many draws fail only if most surrogates of a kind are in use.
+MOST_DRAWS = 60
 
 #: Syllables of invented names, and their endings: given names by gender, then family names by gender.
 SYLLABLES = {
@@ -94,7 +103,7 @@ def _kind(entity: Column) -> Column:
 
 def _value(kind: Column, entity: Column) -> Column:
     """What tells entities apart, however they are written."""
-    return F.when(kind.isin("phone", "card"), F.regexp_replace(entity, "[^0-9]", "")).when(kind == "email", F.lower(entity)).otherwise(entity)
+    return F.when(kind.isin("phone", "card", "security"), F.regexp_replace(entity, "[^0-9]", "")).when(kind == "account", F.replace(entity, F.lit(" "))).when(kind == "email", F.lower(entity)).otherwise(entity)
 
 
 def _parts(entity: Column, kind: Column) -> Column:
@@ -113,9 +122,10 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     # Family names are drawn alike for both genders, which differ in the ending only.
     role = F.when(kind.isin("ff", "fm"), "family").otherwise(kind)
     seed = F.sha2(F.concat_ws("\x1f", F.lit(key), role, value, attempt.cast("string")), 256)
-    domain = F.sha2(F.concat_ws("\x1f", F.lit(key), F.substring_index(value, "@", -1)), 256)
+    # Addresses share their new domain if they shared the old one, but for those whose first draw failed.
+    domain = F.sha2(F.concat_ws("\x1f", F.lit(key), F.substring_index(value, "@", -1), F.when(attempt > 0, attempt.cast("string"))), 256)
     email = F.concat(
-        _scrambled(F.substring_index(value, "@", 1), seed), F.lit("@mail"), F.substring(domain, 1, 6), F.lit(".example."), F.substring_index(value, ".", -1)
+        _scrambled(F.substring_index(value, "@", 1), seed), F.lit("@mail"), F.substring(domain, 1, 10), F.lit(".example."), F.substring_index(value, ".", -1)
     )
     octets = F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (_draw(seed, i, 254) + 1).cast("string")), ".")
 
@@ -131,7 +141,8 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
         F.when(kind == "email", email)
         .when(kind == "ip", octets)
         .when(kind == "card", _with_check_digit(_scrambled(value, seed, 1)))
-        .when(kind == "phone", _scrambled(value, seed, 1))
+        .when(kind.isin("phone", "security"), _scrambled(value, seed, 1))
+        .when(kind == "account", _scrambled(value, seed, 2))
         .when(value.startswith("AKIA"), _scrambled(value, seed, 4))
         .when(kind == "secret", _scrambled(value, seed))
         .when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic"))
@@ -143,7 +154,7 @@ def _drawn(parts: DataFrame, key: str, scratch: ScratchTables) -> DataFrame:
     """A surrogate ``new`` for each entity (kind, value) that is neither another's nor an entity itself."""
     own = F.when(F.col("kind").isin("ff", "fm"), "family").otherwise(F.col("kind"))
     entities = parts.select("kind", "value").distinct().withColumn("attempt", F.lit(0))
-    while True:
+    for _ in range(MOST_DRAWS):
         drawn = scratch.save(entities.withColumn("new", _surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key)))
         taken = scratch.save(drawn.groupBy("new").agg(F.min(F.struct("attempt", own.alias("role"), "value")).alias("owner")))
         real = drawn.select(F.col("value").alias("new"), F.lit(True).alias("real")).distinct()
@@ -152,16 +163,17 @@ def _drawn(parts: DataFrame, key: str, scratch: ScratchTables) -> DataFrame:
         if judged.filter("clash").isEmpty():
             return judged.select("kind", "value", "new")
         entities = judged.select("kind", "value", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
+    kinds = [r[0] for r in judged.filter("clash").select("kind").distinct().collect()]
+    raise ValueError(f"there are more entities than distinct surrogates of the kinds {kinds}")
 
 
 def _written(entity: Column, kind: Column, new: Column) -> Column:
     """The surrogates ``new`` of an entity's parts, in the layout of the entity."""
-    digits_up_to = lambda i: F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), "[^0-9]", ""))
-    laid_out = F.transform(
-        _chars(entity), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(new[0], digits_up_to(i), F.lit(1))).otherwise(c)
-    )
+    is_kept = lambda c: ~c.rlike("[0-9A-Z]")  # separators
+    place = lambda i: F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), "[^0-9A-Z]", ""))
+    laid_out = F.transform(_chars(entity), lambda c, i: F.when(is_kept(c), c).otherwise(F.substring(new[0], place(i), F.lit(1))))
     name = F.concat_ws(" ", F.substring_index(entity, " ", 1), F.array_join(new, " "))
-    return F.when(kind == "name", name).when(kind.isin("phone", "card"), F.array_join(laid_out, "")).otherwise(new[0])
+    return F.when(kind == "name", name).when(kind.isin("phone", "card", "security", "account"), F.array_join(laid_out, "")).otherwise(new[0])
 
 
 def replace_entities(docs: DataFrame, key: str, scratch: ScratchTables, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,25 +188,39 @@ def replace_entities(docs: DataFrame, key: str, scratch: ScratchTables, id_col:
     mentions = scratch.save(found.distinct())
     entities = scratch.save(mentions.select("entity").distinct().withColumn("form", _kind(F.col("entity"))))
     parts = scratch.save(entities.select("entity", "form", F.posexplode(_parts(F.col("entity"), F.col("form")))).select("entity", "form", "pos", "col.*"))
-    new = parts.join(_drawn(parts, key, scratch), ["kind", "value"]).groupBy("entity", "form")
-    new = new.agg(F.sort_array(F.collect_list(F.struct("pos", "new"))).alias("new"))
-    surrogates = scratch.save(new.select("entity", _written(F.col("entity"), F.col("form"), F.col("new.new")).alias("surrogate")))
+    drawn = scratch.save(parts.join(_drawn(parts, key, scratch), ["kind", "value"]))
+    whole = drawn.groupBy("entity", "form").agg(F.sort_array(F.collect_list(F.struct("pos", "new"))).alias("new"))
+    whole = whole.select("entity", F.col("entity").alias("said"), _written(F.col("entity"), F.col("form"), F.col("new.new")).alias("surrogate"))
+    # The words of a name are replaced on their own too, in the texts that have the name.
+    words = drawn.where("form = 'name'").select("entity", F.col("value").alias("said"), F.col("new").alias("surrogate"))
+    surrogates = scratch.save(whole.union(words))
     # A document has few entities, so its own lookup is small.
-    lookups = mentions.join(surrogates, "entity").groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("new"))
-    lookups = scratch.save(lookups.withColumnRenamed("id", "lookup_id"))
+    said = mentions.join(surrogates, "entity").groupBy("id", "said").agg(F.min("surrogate").alias("surrogate"))
+    lookups = said.groupBy(F.col("id").alias("lookup_id")).agg(F.map_from_entries(F.collect_list(F.struct("said", "surrogate"))).alias("new"))
+    lookups = scratch.save(lookups)
+    scratch.keep(lookups)
 
+    # Only texts with an entity meet the lookups; the others, mostly the larger part, are not shuffled.
+    has_entity = F.coalesce(text.rlike(ANY), F.lit(False))
     # The text between the entities, and the entities: one more of the former.
-    between, inside = F.split(text, ANY, -1), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    joined = F.zip_with(between, inside, lambda t, e: F.concat(t, F.coalesce(F.element_at(lookups["new"], e), F.lit(""))))
-    changed = F.when(lookups["new"].isNull(), text).otherwise(F.array_join(joined, ""))
-    columns = [changed.alias(c) if c == text_col else docs[c] for c in docs.columns]
-    n_replaced = F.when(lookups["new"].isNull(), 0).otherwise(F.size(inside)).alias("n_replaced")
-    return docs.join(lookups, docs[id_col].eqNullSafe(lookups["lookup_id"]), "left").select(*columns, n_replaced)
+    between, inside = F.split(text, ANY_OR_NAME, -1), F.regexp_extract_all(text, F.lit(ANY_OR_NAME), F.lit(0))
+    joined = F.zip_with(between, inside, lambda t, e: F.concat(t, F.coalesce(F.element_at(lookups["new"], e), e, F.lit(""))))
+    columns = [F.array_join(joined, "").alias(c) if c == text_col else docs[c] for c in docs.columns]
+    n_replaced = F.size(F.filter(inside, lambda e: F.map_contains_key(lookups["new"], e))).alias("n_replaced")
+    changed = docs.where(has_entity).join(lookups.hint("merge"), docs[id_col].eqNullSafe(lookups["lookup_id"]), "left").select(*columns, n_replaced)
+    return docs.where(~has_entity).withColumn("n_replaced", F.lit(0)).union(changed)
 
 
 def secret_key(spark: SparkSession) -> str:
-    """The key for surrogates: the setting ``patchpulse.surrogate.key``.  Keep it secret; without it a fixed one is used."""
-    return spark.conf.get("patchpulse.surrogate.key", "patchpulse")
+    """The key for surrogates: the setting ``spark.patchpulse.surrogate.key``.
+
+    Without it a fixed one is used, with a warning: whoever knows the key can
+    test guesses of what a surrogate stands for.
+    """
+    key = spark.conf.get("spark.patchpulse.surrogate.key", None)
+    if key is None:
+        warnings.warn("spark.patchpulse.surrogate.key is not set; surrogates are drawn with a public key", stacklevel=2)
+    return key or "patchpulse"
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:

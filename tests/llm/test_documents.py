@@ -101,6 +101,15 @@ def test_packed_pieces_hold_every_token_once(spark):
         assert (sequence.offset == sequence.length.cumsum() - sequence.length).all()
 
 
+def test_very_long_white_space_is_encoded_like_any_other():
+    from tokenizers import Tokenizer
+
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    tokenizer, encoding = Tokenizer.from_file(f"{vocabulary}.json"), packing.encoder(f"{vocabulary}.tiktoken")
+    for text in (" " * 2_000_000 + "end", "start" + "\n" * 2_000_000, "a" + " \n\u3000" * 9000 + " b\t" + "\t" * 5001 + "1"):
+        assert packing.token_ids(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_surrogates_are_consistent_and_distinct(spark, scratch):
     rows = [
         (1, "Write to ann.lee42@mail.example.com or call +1 (499) 555-6503.", "en", "a"),
@@ -130,6 +139,31 @@ def test_long_hexadecimal_secrets_are_replaced_whole(spark, scratch):
         assert replaced == 1 and secrets[n] not in text and re.fullmatch(f"key [0-9a-f]{{{n}}} end", text)
 
 
+def replaced(spark, scratch, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in sorted(pii.replace_entities(docs, "key", scratch).collect())]
+
+
+def test_names_are_replaced_after_their_first_mention(spark, scratch):
+    first, other = replaced(spark, scratch, ["Mr. John Smith called. Smith said John Smith was late. Dr. Anna Weber, too.", "Smith and John are common names"])
+    given, family, doctor = re.match(r"Mr\. (\w+) (\w+) called\. \2 said \1 \2 was late\. Dr\. (\w+ \w+), too\.$", first).groups()
+    assert not {given, family, *doctor.split()} & {"John", "Smith", "Anna", "Weber"}
+    assert other == "Smith and John are common names"
+
+
+def test_numbers_of_many_kinds_are_replaced_whole(spark, scratch):
+    kinds = ["3782 822463 10005", "123-45-6789", "DE89 3704 0044 0532 0130 00", "192.168.10.57", "4111-1111-1111-1111"]
+    for old, new in zip(kinds, replaced(spark, scratch, [f"no. {k}, then" for k in kinds]), strict=True):
+        new = re.fullmatch(r"no\. (.*), then", new)[1]
+        assert new != old and (re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old) or "." in old)
+        assert sum(a == b for a, b in zip(new, old) if a.isdigit()) < 0.6 * sum(map(str.isdigit, old))
+
+
+def test_addresses_whose_domains_collide_get_their_own(spark, scratch):
+    first, second = replaced(spark, scratch, ["_@h644.com", "_@h1416.com"])
+    assert first != second
+
+
 def test_surrogates_stay_distinct_where_few_are_possible(spark, scratch):
     texts = [(k, f"from 10.0.{k // 200}.{k % 200}") for k in range(1500)]
     names = [(5000 + k, f"Mr {a}{b}x") for k, (a, b) in enumerate((a, b) for a in "ABCDEFGHIJKLMNOPQRST" for b in ascii_lowercase)]
@@ -158,23 +192,17 @@ def test_short_lines_that_differ_by_a_word_are_similar(spark, scratch):
     assert {r.doc_id: r.kept for r in line_dedup.similar_lines(docs, scratch).collect()} == {0: True, 1: False, 2: True}
 
 
-def test_pieces_round_trip_and_have_the_best_score(spark):
+def test_pieces_are_those_of_the_model_and_give_the_text_back(spark):
+    from sentencepiece import SentencePieceProcessor
+
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    rows = [(1, "Hello  world, naïve 漢字 \n x"), (2, " lead and trail "), *((i, t) for i, t, *_ in varied_texts(20) + ODD)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    back = {r.doc_id: r.text for r in pieces.decode(pieces.encode(docs, model), model).collect()}
-    assert back == {i: t or "" for i, t in rows}
-    vocabulary = pieces.PieceVocabulary(model)
-
-    def best(word):
-        cuts = [-np.inf] * len(word) + [0.0]
-        for i in reversed(range(len(word))):
-            cuts[i] = max(vocabulary.scores.get(word[i:j], (vocabulary.unknown if j == i + 1 else -np.inf,))[0] + cuts[j] for j in range(i + 1, len(word) + 1))
-        return cuts[0]
-
-    score = {i: s for s, i in vocabulary.scores.values()}
-    for word, ids in vocabulary.encode_words({"▁the", "▁then", "▁theory", "▁thesis", "▁a", "▁unbelievable", "▁un"}).items():
-        assert sum(score[i] for i in ids) == best(word)
+    rng = random.Random(8)
+    letters = [(2000 + k, "".join(rng.choices("aeinrst th, ÄéE", k=300))) for k in range(40)]
+    rows = [(1, "Hello  world, naïve 漢字 \n x"), (2, " lead and trail "), (3, "unbelievable theory of thesis"), *letters, *((i, t) for i, t, *_ in varied_texts(20) + ODD)]
+    encoded = pieces.encode(spark.createDataFrame(rows, "doc_id long, text string"), model)
+    library = SentencePieceProcessor(model_file=model)
+    assert {r.doc_id: r.ids for r in encoded.collect()} == {i: library.encode(t or "") for i, t in rows}
+    assert {r.doc_id: r.text for r in pieces.decode(encoded, model).collect()} == {i: t or "" for i, t in rows}
 
 
 def test_encoding_says_which_texts_come_back(spark):
