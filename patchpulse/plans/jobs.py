@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from patchpulse.functions.times import DEFAULT_AS_OF, DEFAULT_RANGES, ReportWindow
 from patchpulse.operators import ci_jobs as J
 from patchpulse.operators import extract as X
+from patchpulse.operators import flow as FL
 from patchpulse.operators import groups as G
 from patchpulse.operators import measures as M
 from patchpulse.operators import selection as S
@@ -30,6 +31,7 @@ from patchpulse.sources import pages as PG
 from patchpulse.sources import sinks
 from patchpulse.sources import snapshots as SN
 from patchpulse.sources.landed import PAGE_TABLES, LandedTables
+from patchpulse.sources.prune import write_needed_pages
 
 AS_OF = DEFAULT_AS_OF
 
@@ -288,6 +290,30 @@ def ci_feedback_times(spark, folder, as_of: datetime = AS_OF, range_hours: int =
     return J.feedback_times(snaps.select("project", F.col("messages").alias("runs"), GE.patch_sets().alias("patch_sets")), w)
 
 
+# -- flow of changes ---------------------------------------------------------
+def delivery_metrics(spark, folder, as_of: datetime = AS_OF, range_hours: int = 2160):
+    wm = window(spark, folder, as_of, range_hours)
+    return FL.delivery_metrics(wm.selected, wm.model.events, wm.reportable, wm.w)
+
+
+def ci_utilisation(spark, folder, daily_ci_hours: float = 504, **kw):
+    wm = window(spark, folder, **kw)
+    return FL.ci_utilisation(wm.selected, wm.model.events, wm.reportable, wm.w, daily_ci_hours)
+
+
+def open_change_backlog(spark, folder):
+    t = LandedTables(spark, folder)
+    catalog = C.project_catalog(t.catalog_files)
+    copies = S.filter_projects(SN.copies_by_run(t.gerrit_change_pages, t.github_pull_pages), C.catalogued(catalog))
+    copies = S.drop_projects(copies, G.excluded_projects(C.inaccessible_projects(catalog, t.fetch_log)))
+    return FL.open_change_backlog(copies, t.fetch_log.select("system", "run_ts"))
+
+
+def prune_landed_pages(spark, folder, out_dir: str | None = None):
+    """Writes the page rows that current snapshots need, leaves the landed tables as they are, and returns the keys."""
+    return write_needed_pages(LandedTables(spark, folder), out_dir or shared_dir(spark, "pruned"))
+
+
 # -- measures and frames ---------------------------------------------------
 def changes_created(spark, folder, **kw):
     wm = changes_window(spark, folder, **kw)

@@ -133,6 +133,19 @@ def github_snapshots(pull_pages: DataFrame) -> DataFrame:
     return _pick(copies, F.col("c.id").cast("string"), github_order(), github_header())
 
 
+def copies_by_run(change_pages: DataFrame, pull_pages: DataFrame) -> DataFrame:
+    """The newest copy of each change in each run that lists it: system, change_key, run_ts, project, is_open, created_ts, updated_ts."""
+
+    def newest(copies: DataFrame, system: str, key: Column, order: Column, header: list[Column], is_open: Column) -> DataFrame:
+        typed = copies.select(key.cast("string").alias("change_key"), "run_ts", order.alias("order"), is_open.alias("is_open"), F.struct(*header).alias("h"))
+        value = F.struct("h.project", "is_open", "h.created_ts", "h.updated_ts")
+        return typed.groupBy("change_key", "run_ts").agg(F.max_by(value, "order").alias("w")).select(F.lit(system).alias("system"), "change_key", "run_ts", "w.*")
+
+    open_ = lambda state, value: F.coalesce(state == value, F.lit(False))
+    gerrit = newest(gerrit_copies(change_pages, schemas.GERRIT_HEADER_PAGE), "gerrit", F.col("c.id"), gerrit_order(), gerrit_header(), open_(F.col("c.status"), "NEW"))
+    return gerrit.union(newest(github_pull_copies(pull_pages), "github", F.col("c.id"), github_order(), github_header(), open_(F.col("c.state"), "open")))
+
+
 def dedupe_changes(change_pages: DataFrame, pull_pages: DataFrame) -> DataFrame:
     """Where each change's current snapshot came from, and how many distinct copies were landed."""
 
