@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -40,8 +41,11 @@ class PieceVocabulary:
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.scores = {model.id_to_piece(i): (model.get_score(i), i) for i in plain}
-        self.endings = {piece[k:] for piece in self.scores for k in range(len(piece))}
-        self._pairs: dict[tuple[str, str], bool] = {}
+        #: The endings of all pieces, and whether they are pieces themselves.
+        self.endings = {piece[k:]: piece[k:] in self.scores for piece in self.scores for k in range(len(piece))}
+        #: By piece: which others may follow it, as far as that was asked.
+        self._after: dict[str, dict[str, bool]] = {}
+        self._asked = 0
         self.texts = {i: piece.replace(MARK, " ").encode() for piece, (_, i) in self.scores.items()}
         self.texts |= {i: bytes([b]) for b, i in self.bytes.items()}
 
@@ -57,31 +61,36 @@ class PieceVocabulary:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
-    def _follows(self, pair: tuple[str, str]) -> bool:
-        """Whether two neighbouring pieces stay apart."""
-        if len(self._pairs) > 2_000_000:
-            self._pairs.clear()
-        return self._pairs.setdefault(pair, self.merged(pair[0] + pair[1]) == [p for p in pair if p])
-
     def encode_words(self, words: set[str]) -> dict[str, list[int]]:
         """The pieces of each word."""
         found, previous = {}, ""
-        last = [""]  # by end: the last piece of a prefix
-        scores, endings, pairs, follows = self.scores, self.endings, self._pairs, self._follows
+        if self._asked > 2_000_000:  # so that memory stays bounded
+            self._after, self._asked = {}, 0
+        # By end: the last piece of a prefix, and what may follow it.  The piece before the first one is empty.
+        last, after = [""], [self._after.setdefault("", {})]
+        scores, endings = self.scores, self.endings
         for word in sorted(words):
             shared = len(commonprefix((previous, word)))
-            del last[shared + 1 :]
+            del last[shared + 1 :], after[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 piece, begin = word[end - 1], end - 1
-                while begin >= 0 and (ending := word[begin:end]) in endings:
-                    if ending in scores:
-                        # At the beginning the piece before is empty, and the piece must be what its text is merged to.
-                        pair = (last[begin], ending)
-                        if pairs[pair] if pair in pairs else follows(pair):
+                while begin >= 0:
+                    ending = word[begin:end]
+                    is_piece = endings.get(ending)
+                    if is_piece is None:
+                        break
+                    if is_piece:
+                        fits = after[begin].get(ending)
+                        if fits is None:
+                            self._asked += 1
+                            pair = [last[begin], ending] if begin else [ending]
+                            fits = after[begin][ending] = self.merged("".join(pair)) == pair
+                        if fits:
                             piece = ending
                             break
                     begin -= 1
                 last.append(piece)
+                after.append(self._after.setdefault(piece, {}))
             ids, end = [], len(word)
             while end:
                 piece = last[end]
@@ -90,9 +99,9 @@ class PieceVocabulary:
             found[word], previous = ids[::-1], word
         return found
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, ids: list[int]) -> str:
         """The text of a sequence of pieces, without the mark before it."""
-        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+        return b"".join(map(self.texts.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 def encode(docs: DataFrame, model_file: str, texts_at_once: int = 256, known_words: int = 400_000) -> DataFrame:
@@ -111,9 +120,9 @@ def encode(docs: DataFrame, model_file: str, texts_at_once: int = 256, known_wor
                 if len(known) > known_words:
                     known = {}
                 known |= vocabulary.encode_words(set().union(*words) - known.keys())
-                ids = [np.array([i for word in text for i in known[word]], np.int32) for text in words]
+                ids = [list(chain.from_iterable(map(known.__getitem__, text))) for text in words]
                 restored = [vocabulary.decode(i) == (t or "") for i, t in zip(ids, part.column(1).to_pylist(), strict=True)]
-                columns = [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(restored, pa.bool_())]
+                columns = [part.column(0), pa.array([np.array(i, np.int32) for i in ids], pa.list_(pa.int32())), pa.array(restored, pa.bool_())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "restored"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, restored boolean")
@@ -125,7 +134,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = PieceVocabulary(model_file)
         for batch in batches:
-            texts = [vocabulary.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in batch.column(1)]
+            texts = [vocabulary.decode(ids.as_py()) if ids.is_valid else "" for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
