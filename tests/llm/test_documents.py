@@ -192,6 +192,27 @@ def test_short_lines_that_differ_by_a_word_are_similar(spark, scratch):
     assert {r.doc_id: r.kept for r in line_dedup.similar_lines(docs, scratch).collect()} == {0: True, 1: False, 2: True}
 
 
+def test_most_similar_lines_are_found(spark, scratch):
+    """At least nine in ten of the links that a comparison of all pairs finds, and no others."""
+    rng = random.Random(6)
+    words = ["".join(rng.choices(ascii_lowercase, k=rng.randrange(2, 9))) for _ in range(300)]
+    lines = [" ".join(rng.choices(words, k=rng.choice([1, 8, 20, 60]))) for _ in range(60)]
+    for line in lines[:60]:
+        for changes in range(1, 5):
+            parts = line.split()
+            for _ in range(changes):
+                parts[rng.randrange(len(parts))] = rng.choice(words)
+            lines.append(" ".join(parts))
+    lines += ["abc", "abcd", "ab", "long " * 60_000, " " * 2_000_000 + "end"]
+    grams = [{line[i : i + 5] for i in range(max(1, len(line) - 4))} for line in lines]
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if 100 * len(grams[a] & grams[b]) >= 80 * len(grams[a] | grams[b])]
+    expected = components(range(len(lines)), links)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    group = {r.doc_id: r.group_key for r in line_dedup.similar_lines(docs, scratch).collect()}
+    assert len(links) > 100 and sum(group[a] == group[b] for a, b in links) >= 0.9 * len(links)
+    assert all(len({expected[i] for i in group if group[i] == key}) == 1 for key in set(group.values()))
+
+
 def test_pieces_are_those_of_the_model_and_give_the_text_back(spark):
     from sentencepiece import SentencePieceProcessor
 
