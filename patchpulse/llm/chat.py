@@ -57,7 +57,9 @@ def maximal_conversations(turns: DataFrame, scratch: ScratchTables) -> DataFrame
     ends = scratch.save(hashed.groupBy("conv_id").agg(F.max(F.struct("at", "p1", "p2")).alias("end")).select("conv_id", "end.*"))
     inner = hashed.join(ends.select("conv_id", F.col("at").alias("length")), "conv_id").filter("at < length")
     inner = inner.select("at", "p1", "p2").distinct()
-    alone = ends.join(inner, ["at", "p1", "p2"], "left_anti").groupBy("at", "p1", "p2").agg(F.min("conv_id").alias("conv_id"))
+    # Equal conversations are reduced to one before the join, where they would all meet in one task.
+    distinct_ends = scratch.save(ends.groupBy("at", "p1", "p2").agg(F.min("conv_id").alias("conv_id")))
+    alone = distinct_ends.join(inner, ["at", "p1", "p2"], "left_anti")
     return hashed.join(scratch.save(alone.select("conv_id")), "conv_id", "left_semi").select("conv_id", "at", "role", "text")
 
 
