@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchpulse.sources.scratch import ScratchTables
@@ -32,28 +32,38 @@ def connected_components(links: DataFrame, scratch: ScratchTables) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres)
 
 
-def groups_from_lists(lists: DataFrame, verify: Callable[[DataFrame], DataFrame], scratch: ScratchTables, percent: int) -> DataFrame:
-    """Components (id, component) of the links between ids that meet in a list, from ``lists`` (list, id, n).
+def groups_from_lists(
+    lists: DataFrame,
+    sets: DataFrame,
+    possible: Callable[[Column, Column], Column],
+    verify: Callable[[DataFrame], DataFrame],
+    scratch: ScratchTables,
+) -> DataFrame:
+    """Components (id, component) of the links between ids that meet in a list, from ``lists`` (list, id).
 
-    ``n`` is the size of the set behind an id.  Sets whose sizes differ too much
-    for a Jaccard similarity of ``percent`` per cent are not paired.  ``verify``
-    returns those of the pairs (a, b) that are links.  Each list is first
-    compared with its smallest id, which joins most groups in as many pairs as
-    they have members.  Then come the pairs that meet in a list and are still in
-    different groups.  Pairs inside a known group are never made.
+    ``sets`` (id, set) says of each id what ``possible`` needs to rule out pairs
+    that can't be links.  ``verify`` gets the others as (a, b, key_a, key_b), with
+    the field ``key`` of both sets, and returns the links.
+
+    Each list is first compared with its smallest id, which joins most groups in
+    as many pairs as they have members.  Then come the pairs that meet in a list
+    and are still in different groups.  Pairs inside a known group are never made.
     """
-    close = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-    shared = lists.groupBy("list").agg(F.min(F.struct("id", "n")).alias("head"), F.count("*").alias("held")).filter("held > 1").drop("held")
+    shared = lists.groupBy("list").agg(F.min("id").alias("head"), F.count("*").alias("held")).filter("held > 1").drop("held")
     lists = scratch.save(lists.join(scratch.save(shared), "list"))
-    first = lists.filter((F.col("head.id") != F.col("id")) & close("head.n", "n")).select(F.col("head.id").alias("a"), F.col("id").alias("b"))
-    first = scratch.save(first.distinct())
+    pairs = lists.filter("head <> id").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("set").alias(f"set_{side}")), side)
+    keys = [F.col("set_a.key").alias("key_a"), F.col("set_b.key").alias("key_b")]
+    first = scratch.save(pairs.filter(possible(F.col("set_a"), F.col("set_b"))).select("a", "b", *keys))
     links = scratch.save(verify(first))
     groups = scratch.save(connected_components(links, scratch).withColumnRenamed("node", "id"))
-    members = scratch.save(lists.drop("head").join(groups, "id", "left").select("list", "id", "n", F.coalesce("component", "id").alias("grp")))
+    members = scratch.save(lists.drop("head").join(groups, "id", "left").select("list", "id", F.coalesce("component", "id").alias("grp")))
     mixed = scratch.save(members.groupBy("list").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).filter("lo < hi").select("list"))
-    members = scratch.save(members.join(mixed, "list"))
-    others = members.select("list", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("grp").alias("other_grp"))
-    rest = members.join(others, "list").filter("id < other and grp <> other_grp").filter(close("n", "other_n"))
-    rest = rest.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    links = links.union(scratch.save(verify(scratch.save(rest))))
+    members = scratch.save(members.join(mixed, "list").join(sets, "id"))
+    left, right = (members.select("list", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "grp", "set"))) for side in ("a", "b"))
+    open_pair = (F.col("id_a") < F.col("id_b")) & (F.col("grp_a") != F.col("grp_b")) & possible(F.col("set_a"), F.col("set_b"))
+    rest = left.join(right, (left["list"] == right["list"]) & open_pair).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), *keys)
+    rest = scratch.save(rest.distinct().join(first, ["a", "b"], "left_anti"))
+    links = links.union(scratch.save(verify(rest)))
     return connected_components(links, scratch).withColumnRenamed("node", "id")
