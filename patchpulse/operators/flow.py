@@ -1,4 +1,4 @@
-"""How changes flow: promotions and recovery from failed ones, load of the CI system, and the backlog of open changes."""
+"""How changes flow: promotions and recovery from failed ones, load of the CI system, the backlog of open changes, and waits for a response."""
 
 from __future__ import annotations
 
@@ -97,3 +97,19 @@ def open_change_backlog(copies: DataFrame, runs: DataFrame) -> DataFrame:
     found = rows.groupBy(*keys).agg(F.count("*").alias("open_changes"), F.max("age").alias("oldest_age_days"))
     found = found.join(exact_medians(rows, keys, "age", "median_age_days"), keys, "left").join(exact_medians(rows, keys, "idle", "median_idle_days"), keys, "left")
     return found.select(*keys, "open_changes", "median_age_days", "oldest_age_days", "median_idle_days")
+
+
+def review_response_times(selected: DataFrame, responses: DataFrame, reportable: DataFrame, w: ReportWindow) -> DataFrame:
+    """Per project: how long changes created in the window waited for the first comment by another person.
+
+    ``responses`` has (system, change_key, response_ts).  Means, medians and
+    the longest wait are taken over the changes that got one.
+    """
+    created = selected.where(F.col("created_ts") >= w.start_col()).join(reportable.select(*MEMBER).distinct(), MEMBER, "left_semi")
+    wait = seconds_between(F.col("response_ts"), F.col("created_ts")) / 3600.0
+    waits = created.join(responses, ["system", "change_key"], "left").select(*MEMBER, wait.alias("wait"))
+    figures = waits.groupBy(*MEMBER).agg(
+        F.count("*").alias("changes"), F.count("wait").alias("answered"), F.avg("wait").alias("mean_wait_hours"), F.max("wait").alias("longest_wait_hours")
+    )
+    medians = exact_medians(waits, MEMBER, "wait", "median_wait_hours")
+    return figures.join(medians, MEMBER, "left").select(*MEMBER, "changes", "answered", "mean_wait_hours", "median_wait_hours", "longest_wait_hours")

@@ -28,6 +28,7 @@ from patchpulse.sources import catalog as C
 from patchpulse.sources import gerrit as GE
 from patchpulse.sources import github as GH
 from patchpulse.sources import pages as PG
+from patchpulse.sources import responses as RS
 from patchpulse.sources import sinks
 from patchpulse.sources import snapshots as SN
 from patchpulse.sources.landed import PAGE_TABLES, LandedTables
@@ -309,6 +310,15 @@ def open_change_backlog(spark, folder):
     return FL.open_change_backlog(copies, t.fetch_log.select("system", "run_ts"))
 
 
+def review_response_times(spark, folder, gerrit_bots=RS.GERRIT_BOTS, github_bots: str = RS.GITHUB_BOTS, **kw):
+    """Comments by the accounts ``gerrit_bots``, and by logins that match the pattern ``github_bots``, are no responses."""
+    wm = changes_window(spark, folder, **kw)
+    t = wm.model.tables
+    gerrit = RS.gerrit_first_responses(t.gerrit_change_pages, gerrit_bots).withColumn("system", F.lit("gerrit"))
+    github = RS.github_first_responses(t.github_pull_pages, t.github_comment_pages, github_bots).withColumn("system", F.lit("github"))
+    return FL.review_response_times(wm.selected, gerrit.unionByName(github), wm.reportable, wm.w)
+
+
 def prune_landed_pages(spark, folder, out_dir: str | None = None):
     """Writes the page rows that current snapshots need, leaves the landed tables as they are, and returns the keys."""
     return write_needed_pages(LandedTables(spark, folder), out_dir or shared_dir(spark, "pruned"))

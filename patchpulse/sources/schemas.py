@@ -113,6 +113,31 @@ GITHUB_COMMIT = StructType(
 
 GITHUB_COMMIT_PAGE = ArrayType(GITHUB_COMMIT)
 
+# Who wrote a change and its comments, and when; texts are skipped by the parser.
+GERRIT_ACCOUNT = StructType([StructField("_account_id", LongType())])
+
+GERRIT_WRITERS_PAGE = ArrayType(
+    StructType(
+        [
+            StructField("id", StringType()),
+            StructField("created", StringType()),
+            StructField("owner", GERRIT_ACCOUNT),
+            StructField("messages", ArrayType(StructType([StructField("date", StringType()), StructField("author", GERRIT_ACCOUNT)]))),
+        ]
+    )
+)
+
+# Pull requests and their comments name their writers alike.
+GITHUB_WRITERS_PAGE = ArrayType(
+    StructType(
+        [
+            StructField("id", LongType()),
+            StructField("created_at", StringType()),
+            StructField("user", StructType([StructField("login", StringType())])),
+        ]
+    )
+)
+
 CATALOG_ENTRY = StructType(
     [
         StructField("name", StringType()),

@@ -1,14 +1,17 @@
 """Flow of changes, against plain Python. All review data here is made up for the tests."""
 
+import json
 import random
 from datetime import datetime, timedelta
 from statistics import median
 
 import pytest
+from landed import frames, gerrit_body, gerrit_change, github_time, pull, ts
 
 from patchpulse.functions.times import ReportWindow
 from patchpulse.operators import flow
 from patchpulse.plans import jobs
+from patchpulse.sources import responses
 
 START = datetime(2026, 9, 24)
 EVENTS = "system string, change_key string, message_id string, message_ts timestamp, promotion string, jobs array<struct<name:string,total_sec:bigint,trailing:string>>"
@@ -68,3 +71,42 @@ def test_pruned_pages_give_the_same_snapshots(spark, data_dir, tmp_path):
     again = jobs.prune_landed_pages(spark, str(tmp_path), f"{tmp_path}/again")
     assert rows(again) == rows(kept) and len(set(rows(kept))) == kept.count()
     assert kept.count() < sum(spark.read.parquet(f"{folder}/{t}.parquet").count() for t in jobs.PAGE_TABLES)
+
+
+def test_first_response_is_by_another_person(spark):
+    made, at = "2026-09-25T10:00:00", lambda minute: f"2026-09-25T10:{minute:02d}:00"
+    # Change 1: the author, CI, an unknown writer, a comment at the creation itself, and then two people.
+    said = {1: [(5, 7), (6, 900001), (7, None), (0, 8), (30, 8), (20, 9)], 2: [(5, 7)], 3: []}
+    changes = []
+    for number, comments in said.items():
+        change = gerrit_change(number, "p", "NEW", made, made, [(at(minute), "x") for minute, _ in comments], owner={"_account_id": 7})
+        for message, (_, writer) in zip(change["messages"], comments):
+            message["author"] = {"_account_id": writer} if writer else None
+        changes.append(change)
+    landed = (ts(made), 0, 0, ts(made), 200)
+    logins = [(5, "ANN"), (6, "ci[bot]"), (7, None), (0, "bob"), (40, "Bob"), (50, "eve")]
+    comments = [{"id": k, "created_at": github_time(at(minute)), "user": login and {"login": login}} for k, (minute, login) in enumerate(logins)]
+    pulls = [pull(n, n, "q", made, made) | {"user": {"login": "Ann"} if n == 11 else None} for n in (11, 12)]
+    tables = frames(
+        spark,
+        gerrit_pages=[(1, *landed, gerrit_body(changes))],
+        pull_pages=[(2, "q", *landed, json.dumps(pulls))],
+        comment_pages=[(2, "q", n, 0, 0, ts(made), 200, json.dumps(comments)) for n in (11, 12)],
+    )
+    got = responses.gerrit_first_responses(tables["gerrit_change_pages"])
+    when = lambda minute: datetime.fromisoformat(at(minute))
+    assert {r.change_key[-1]: r.response_ts for r in got.collect()} == {"1": when(20), "2": None, "3": None}
+    got = responses.github_first_responses(tables["github_pull_pages"], tables["github_comment_pages"])
+    assert {r.change_key: r.response_ts for r in got.collect()} == {"11": when(40), "12": when(5)}
+
+
+def test_waits_for_a_response_per_project(spark, data_dir):
+    hour = lambda n: START + timedelta(hours=n)
+    rows = [("p", "a", 0), ("p", "b", 1), ("p", "c", 2), ("p", "old", -1), ("q", "d", 0), ("unlisted", "e", 0)]
+    changes = spark.createDataFrame([("gerrit", p, k, hour(h)) for p, k, h in rows], "system string, project string, change_key string, created_ts timestamp")
+    answers = spark.createDataFrame([("gerrit", k, hour(h)) for k, h in [("a", 3), ("b", 2), ("old", 9), ("e", 1)]], "system string, change_key string, response_ts timestamp")
+    members = spark.createDataFrame([(g, g, "gerrit", p) for g in ("all", "team") for p in "pq"], MEMBERS)
+    got = {r.project: tuple(r)[2:] for r in flow.review_response_times(changes, answers, members, ReportWindow()).collect()}
+    assert got == {"p": (3, 2, 2.0, 2.0, 3.0), "q": (1, 0, None, None, None)}
+    for r in jobs.review_response_times(spark, f"{data_dir}/odd", range_hours=2160).collect():
+        assert 0 <= r.answered <= r.changes and (r.answered == 0) == (r.median_wait_hours is None)
