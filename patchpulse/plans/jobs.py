@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from patchpulse.functions.times import DEFAULT_AS_OF, DEFAULT_RANGES, ReportWindow
 from patchpulse.operators import ci_jobs as J
+from patchpulse.operators import comment_formats as CF
 from patchpulse.operators import extract as X
 from patchpulse.operators import flow as FL
 from patchpulse.operators import groups as G
@@ -263,6 +264,15 @@ def retrigger_comments(spark, folder):
     return X.retrigger_comments(events(spark, folder))
 
 
+def ci_comment_formats(spark, folder):
+    """Over all comments of current changes, of any project and date."""
+    t = LandedTables(spark, folder)
+    gerrit = SN.gerrit_snapshots(t.gerrit_change_pages, messages=lambda m: CF.unread_formats(m, "gerrit")).select(F.inline("messages"))
+    github = SN.children_of_current(GH.telling_comments(t.github_comment_pages, CF.unread_formats), SN.github_snapshots(t.github_pull_pages), "comment_id")
+    columns = ["message_ts", "is_run", "formats"]
+    return CF.comment_formats(gerrit.select(F.lit("gerrit").alias("system"), *columns).union(github.select(F.lit("github"), *columns)))
+
+
 # -- single CI jobs ---------------------------------------------------------
 def ci_job_report(spark, folder, max_minutes: float = 15, **kw):
     wm = window(spark, folder, **kw)
