@@ -8,6 +8,7 @@ read again, a pair must pass three bounds on the size of the intersection:
 * length: the smaller set is large enough to reach the threshold;
 * position: what comes from the shared n-gram on suffices;
 * suffix: n-grams are dealt into slots, and the counts per slot bound the overlap.
+  A longer text has more slots, so that the bound is as sharp as for a short one.
 
 Each pair that is left is verified once, on the whole sets of both texts.
 
@@ -35,7 +36,24 @@ from patchpulse.llm.components import connected_components
 from patchpulse.llm.shingles import mixed, shingle_set, text_bytes
 from patchpulse.sources.scratch import ScratchTables
 
-COUNTERS, PARTS, SLOTS = 1 << 18, 16, 64
+COUNTERS, PARTS = 1 << 18, 16
+#: Slots of a short text, and the most n-grams that a slot of a longer one holds on average.
+SLOTS, PER_SLOT = 64, 4
+
+
+def slot_counts(grams: np.ndarray) -> np.ndarray:
+    """How many of the n-grams fall into each slot; 255 or more count as 255.  The number of slots is a power of two."""
+    slots = max(SLOTS, 1 << (-(-len(grams) // PER_SLOT) - 1).bit_length()) if len(grams) else SLOTS
+    return np.minimum(np.bincount((grams >> np.uint64(40)).astype(np.int64) % slots, minlength=slots), 255).astype(np.uint8)
+
+
+def most_shared(x: np.ndarray, y: np.ndarray, sizes: int) -> int:
+    """How many n-grams two sets of ``sizes`` n-grams together can share, by their counts per slot."""
+    x, y = x.astype(np.int64), y.astype(np.int64)
+    slots = min(len(x), len(y))
+    # Fewer slots hold the sums of more.  Counts that were cut at 255 are cut again.
+    x, y = (np.minimum(c.reshape(-1, slots).sum(axis=0), 255) for c in (x, y))
+    return (sizes - int(np.abs(x - y).sum())) // 2
 
 
 def _rarity(docs: DataFrame, width: int) -> np.ndarray:
@@ -88,7 +106,7 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 low.append(grams.sum(dtype=np.uint64).view(np.int64))
                 high.append(mixed(grams).sum(dtype=np.uint64).view(np.int64))
                 prefixes.append(grams[rarest_first[: n - -(-percent * n // 100) + 1]].view(np.int64) if n else [])
-                slots.append(np.minimum(np.bincount((grams >> np.uint64(40)).astype(np.int64) % SLOTS, minlength=SLOTS), 32767))
+                slots.append(slot_counts(grams).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -96,12 +114,12 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     pa.array(low, pa.int64()),
                     pa.array(high, pa.int64()),
                     pa.array(prefixes, pa.list_(pa.int64())),
-                    pa.array(slots, pa.list_(pa.int16())),
+                    pa.array(slots, pa.binary()),
                 ],
                 ["doc_id", "n", "low", "high", "prefix", "slots"],
             )
 
-    return docs.mapInArrow(profile, "doc_id long, n long, low long, high long, prefix array<long>, slots array<short>")
+    return docs.mapInArrow(profile, "doc_id long, n long, low long, high long, prefix array<long>, slots binary")
 
 
 def _enough(overlap: str, percent: int) -> str:
@@ -129,8 +147,16 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, scratch: Scratch
     for side in ("a", "b"):
         own = sets.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("slots").alias(f"slots_{side}"))
         pairs = pairs.join(own, side)
-    apart = "aggregate(zip_with(slots_a, slots_b, (x, y) -> abs(int(x) - int(y))), 0, (s, x) -> s + x)"
-    left = scratch.save(pairs.filter(_enough(f"(n_a + n_b - {apart}) / 2", percent)).select("a", "b"))
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = (batch.column(2).to_numpy() + batch.column(3).to_numpy()).tolist()
+            slots = zip(batch.column(4), batch.column(5), sizes, strict=True)
+            shared = [most_shared(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8), n) for x, y, n in slots]
+            enough = [(100 + percent) * most >= percent * n for most, n in zip(shared, sizes, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(enough, pa.bool_()))
+
+    left = scratch.save(pairs.select("a", "b", "n_a", "n_b", "slots_a", "slots_b").mapInArrow(possible, "a long, b long"))
     needed = scratch.save(left.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = scratch.save(docs.join(needed, "doc_id", "left_semi"))
     for side in ("a", "b"):

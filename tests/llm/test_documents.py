@@ -253,3 +253,15 @@ def test_toxic_rows_go_whatever_their_ids(spark):
     left = toxicity.drop_toxic(spark, spark.createDataFrame(rows + odd, "doc_id long, text string"), labels)
     expected = [r for r in rows + odd if "snarkoid" not in (r[1] or "")]
     assert sorted(map(tuple, left.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_counts_per_slot_never_rule_out_shared_shingles():
+    """The bound on what two sets share holds for sets with different numbers of slots, and is sharp for long ones."""
+    rng = np.random.default_rng(5)
+    for n, m, both in [(0, 3, 0), (40, 50, 30), (250, 300, 250), (5000, 9000, 4000), (70_000, 60_000, 100)]:
+        hashes = rng.integers(0, 1 << 63, n + m, dtype=np.uint64)
+        x, y = hashes[:n], hashes[n - both : n - both + m]
+        most = ngram_join.most_shared(ngram_join.slot_counts(x), ngram_join.slot_counts(y), n + m)
+        assert both <= most <= max(both, 0.8 * (n + m) / 2) + 20
+    crowded = np.zeros(300, np.uint64)
+    assert ngram_join.most_shared(ngram_join.slot_counts(crowded), ngram_join.slot_counts(np.zeros(600, np.uint64)), 900) >= 300
