@@ -33,6 +33,7 @@ MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|г-н|Господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа|Госпожа"
 OTHER_TITLES = "Dr|Prof"
 
+_LONG_PHONE = r"\+\d{8,15}(?!\w)"
 _NAME = r"\p{Lu}[\p{L}'-]{1,40}"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,256}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
@@ -40,11 +41,25 @@ PATTERNS = {
     "card": r"(?<!\w)(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{3,4}|3\d{3}[ -]?\d{6}[ -]?\d{5})(?!\w)",
     "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "security": r"(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{8,15}(?!\w)",
+    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)|" + _LONG_PHONE,
     "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|[0-9a-f]{16,}+)(?!\w)",
     "name": rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.? {_NAME}(?: {_NAME})?",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+
+
+def _any_entity() -> str:
+    """One pattern for all kinds, which gives up at most characters of a text after a look at one or two of them.
+
+    Only long phone numbers and names may follow a letter or digit.  Where two
+    kinds can start alike, the earlier one in ``PATTERNS`` comes first.
+    """
+    choice = lambda *kinds: "|".join(f"(?:{PATTERNS[k]})" for k in kinds)
+    numbers = rf"(?=[\d(+])(?:{choice('ip', 'card', 'security', 'phone')})"
+    initials = "".join(sorted({title[0] for title in f"{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES}".split("|")}))
+    return rf"(?<!\w)(?:{choice('email')}|{numbers}|{choice('account', 'secret')})|{_LONG_PHONE}|(?=[{initials}])(?:{choice('name')})"
+
+
+ANY = _any_entity()
 #: An entity, or a single word that may be part of a name found elsewhere in the text.
 ANY_OR_NAME = rf"{ANY}|(?<!\p{{L}}){_NAME}"
 #: So many draws fail only if most surrogates of a kind are in use.
