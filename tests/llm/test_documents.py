@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from patchpulse.llm import exact_dedup, line_dedup, ngram_join, packing, pieces, pii, toxicity
+from patchpulse.llm.components import groups_from_lists
 
 DOCS = "doc_id long, text string, lang string, gone_id string"
 ODD = [(900, None, None, "x"), (901, "", "en", None), (902, " \n\t ", None, None), (903, "ÄÖ ß 漢字 " * 3, "de", "y"), (904, "w" * 300_000, "en", "z")]
@@ -213,6 +214,28 @@ def test_most_similar_lines_are_found(spark, scratch):
     assert all(len({expected[i] for i in group if group[i] == key}) == 1 for key in set(group.values()))
 
 
+def test_lines_that_share_too_little_are_not_compared(spark, scratch):
+    """Variants of one line all meet in a list, but only those that can be similar reach the exact comparison."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices(ascii_lowercase, k=6))
+    base = [word() for _ in range(60)]
+    lines = [" ".join(word() if k % 40 == i or rng.random() < 0.25 else w for k, w in enumerate(base)) for i in range(40)]
+    lines += [lines[0] + "!", lines[30] + "?"]
+    sizes, sketches, _ = line_dedup.signatures(lines)
+    rows = [(1, i, (int(n), *map(int, bits))) for i, (n, bits) in enumerate(zip(sizes, sketches, strict=True))]
+    about = ", ".join(f"s{k}: long" for k in range(sketches.shape[1]))
+    compared = []
+
+    def verify(pairs):
+        compared.extend((r.a, r.b) for r in pairs.collect())
+        return pairs
+
+    lists = spark.createDataFrame(rows, f"list: long, id: long, about: struct<n: int, {about}>")
+    groups = groups_from_lists(lists, verify, scratch, lambda x, y: line_dedup._may_be_similar(x, y, 80))
+    assert sorted(compared) == [(0, 40), (30, 41)]
+    assert {r.id: r.component for r in groups.collect()} == {0: 0, 40: 0, 30: 30, 41: 30}
+
+
 def test_pieces_are_those_of_the_model_and_give_the_text_back(spark):
     from sentencepiece import SentencePieceProcessor
 
