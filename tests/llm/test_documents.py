@@ -236,6 +236,20 @@ def test_lines_that_share_too_little_are_not_compared(spark, scratch):
     assert {r.id: r.component for r in groups.collect()} == {0: 0, 40: 0, 30: 30, 41: 30}
 
 
+def test_many_similar_lines_take_few_comparisons(spark, scratch):
+    """The first of 40 lines that meet is unlike the others, which are all alike: not every pair of these is compared."""
+    compared = []
+
+    def verify(pairs):
+        compared.extend((r.a, r.b) for r in pairs.collect())
+        return pairs.filter("a > 0")
+
+    lists = spark.createDataFrame([(1, i, i) for i in range(40)], "list: long, id: long, about: long")
+    groups = groups_from_lists(lists, verify, scratch, lambda x, y: x.isNotNull() & y.isNotNull())
+    assert {r.id: r.component for r in groups.collect()} == dict.fromkeys(range(1, 40), 1)
+    assert sorted(compared) == [(0, i) for i in range(1, 40)] + [(1, i) for i in range(2, 40)]
+
+
 def test_pieces_are_those_of_the_model_and_give_the_text_back(spark):
     from sentencepiece import SentencePieceProcessor
 
